@@ -8,9 +8,12 @@ below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deliverlens.modeling import evaluation, features, models, split
 from deliverlens.operators import enrich, order_fields, rollups
 from deliverlens.plans import analysis, marts, questions, reports
+from deliverlens.session import fresh_dir
 from deliverlens.sources.tables import SourceTables, read_tables
 
 
@@ -212,3 +215,89 @@ def promise_accuracy_by_month(spark: SparkSession, source_dir: str) -> DataFrame
 def repurchase_after_low_review(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return analysis.repurchase_after_low_review(_mart(t), t.market_orders, t.customers)
+
+
+# --- low-review models ----------------------------------------------------------------------
+
+def _frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.model_frame(_mart(_tables(spark, source_dir)))
+
+
+def model_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _frame(spark, source_dir)
+
+
+def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return split.stratified_split(_frame(spark, source_dir)).select("order_id", "label", "split")
+
+
+def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.scaling_stats(_frame(spark, source_dir))
+
+
+def one_hot_rare(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.level_counts(_frame(spark, source_dir))
+
+
+def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    parts = split.stratified_split(_frame(spark, source_dir))
+    return features.balanced_weights(parts.where(F.col("split") == "train"))
+
+
+def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.logistic_coefficients(spark, models.fit_logistic(_frame(spark, source_dir)))
+
+
+def score_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.score_holdout(_frame(spark, source_dir)).scores
+
+
+def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    holdout_split = split.stratified_split(_frame(spark, source_dir)).checkpoint()
+    train = holdout_split.where(F.col("split") == "train").drop("split")
+    test = holdout_split.where(F.col("split") == "test").drop("split")
+    return models.fit_forest(train).score(test)
+
+
+def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    holdout = models.score_holdout(_frame(spark, source_dir))
+    return evaluation.importance_of_best(holdout)
+
+
+def low_review_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    frame = _frame(spark, source_dir)
+    holdout_split = split.stratified_split(frame).checkpoint()
+    forest = models.fit_forest(holdout_split.where(F.col("split") == "train").drop("split"))
+    path = fresh_dir(spark, "low_review_risk_scores")
+    models.risk_scores(frame, forest).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- evaluation of a scores table (formula scores stand in for a model) -----------------------
+
+def _standin(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.standin_scores(_frame(spark, source_dir))
+
+
+def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.model_metrics(_standin(spark, source_dir))
+
+
+def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.roc_auc(_standin(spark, source_dir))
+
+
+def best_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.best_model(evaluation.model_metrics(_standin(spark, source_dir)))
+
+
+def confusion_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.confusion_summary(_standin(spark, source_dir))
+
+
+def calibration_bins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.calibration_bins(_standin(spark, source_dir))
+
+
+def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    return evaluation.threshold_sweep(_standin(spark, source_dir))
