@@ -117,22 +117,21 @@ class Preprocessor:
         return F.when(c.isin(rare), F.lit(INFREQUENT)).otherwise(c) if rare else c
 
     def input_columns(self) -> list[Column]:
+        """The model inputs as column expressions, in ``terms()`` order."""
         scaled = [
-            ((F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(self.scales[c])).alias(f"_x{i}")
-            for i, c in enumerate(NUMERIC_FEATURES)
+            (F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(self.scales[c])
+            for c in NUMERIC_FEATURES
+        ]
+        onehot = [
+            F.when(self.encoded(f) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
+            for f in TEXT_FEATURES for v in self.columns[f]
         ]
-        onehot = []
-        for f in TEXT_FEATURES:
-            enc = self.encoded(f)
-            for v in self.columns[f]:
-                onehot.append(F.when(enc == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-                              .alias(f"_x{len(scaled) + len(onehot)}"))
         return scaled + onehot
 
     def transform(self, df: DataFrame) -> DataFrame:
         inputs = self.input_columns()
         names = [f"_x{i}" for i in range(len(inputs))]
-        wide = df.select("*", *inputs)
+        wide = df.select("*", *[c.alias(n) for c, n in zip(inputs, names)])
         assembled = VectorAssembler(inputCols=names, outputCol=FEATURES_COL).transform(wide)
         return assembled.drop(*names)
 
