@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverlens import job
 from deliverlens.modeling import evaluation, features, models, split
-from deliverlens.operators import enrich, order_fields, rollups
+from deliverlens.operators import approximate, enrich, order_fields, quality, rollups, sampling
 from deliverlens.plans import analysis, marts, questions, reports
 from deliverlens.session import fresh_dir
 from deliverlens.sources.tables import SourceTables, read_tables
@@ -301,3 +302,93 @@ def calibration_bins(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(_standin(spark, source_dir))
+
+
+# --- data quality ---------------------------------------------------------------------------
+
+def duplicate_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_rows_audit(_tables(spark, source_dir))
+
+
+def dedupe_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "dedupe_raw_tables")
+    counts = quality.dedupe_raw_tables(spark, _tables(spark, source_dir), out)
+    return _stored(spark, counts, f"{out}/summary")
+
+
+def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.referential_integrity_audit(_tables(spark, source_dir))
+
+
+def orphan_items_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_items_quarantine(
+        spark, _tables(spark, source_dir), fresh_dir(spark, "orphan_items_quarantine"))
+
+
+def order_timeline_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_timeline_audit(_tables(spark, source_dir).market_orders)
+
+
+# --- sampling -------------------------------------------------------------------------------
+
+def earliest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sampling.earliest_orders(_tables(spark, source_dir).market_orders)
+
+
+def referential_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    sample = sampling.referential_sample(_tables(spark, source_dir))
+    stored = sampling.write_tables(spark, sample, fresh_dir(spark, "referential_sample"))
+    return sampling.table_counts(stored)
+
+
+# --- approximate answers --------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return approximate.approx_distinct_customers_by_month(t.market_orders, t.customers)
+
+
+def approx_delivery_quantiles_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return approximate.approx_delivery_quantiles_by_state(t.market_orders, t.customers)
+
+
+def approx_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_sellers(_tables(spark, source_dir).order_items)
+
+
+def approx_median_delivery_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_median_delivery_days(_tables(spark, source_dir).market_orders)
+
+
+# --- the batch job and its pieces -----------------------------------------------------------
+
+def raw_table_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    stored = sampling.write_tables(spark, _tables(spark, source_dir),
+                                   fresh_dir(spark, "raw_table_ingest"))
+    return sampling.table_counts(stored)
+
+
+def run_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return job.run_manifest(spark, _tables(spark, source_dir), source_dir,
+                            fresh_dir(spark, "run_manifest"))
+
+
+def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return job.run_job(spark, source_dir, fresh_dir(spark, "full_run"))
+
+
+def sampled_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    return job.run_job(spark, source_dir, fresh_dir(spark, "sampled_run"),
+                       sample_orders=sampling.SAMPLE_ORDERS)
+
+
+def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    output = fresh_dir(spark, "report_csv_export")
+    job.run_job(spark, source_dir, output)
+    return job.exported_row_counts(spark, output)
+
+
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
