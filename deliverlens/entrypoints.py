@@ -15,6 +15,7 @@ from deliverlens.modeling import evaluation, features, models, split
 from deliverlens.operators import approximate, enrich, order_fields, quality, rollups, sampling
 from deliverlens.plans import analysis, marts, questions, reports
 from deliverlens.session import fresh_dir
+from deliverlens.streaming import jobs as streams
 from deliverlens.sources.tables import SourceTables, read_tables
 
 
@@ -274,36 +275,6 @@ def low_review_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# --- evaluation of a scores table (formula scores stand in for a model) -----------------------
-
-def _standin(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.standin_scores(_frame(spark, source_dir))
-
-
-def model_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.model_metrics(_standin(spark, source_dir))
-
-
-def roc_auc(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.roc_auc(_standin(spark, source_dir))
-
-
-def best_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.best_model(evaluation.model_metrics(_standin(spark, source_dir)))
-
-
-def confusion_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.confusion_summary(_standin(spark, source_dir))
-
-
-def calibration_bins(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.calibration_bins(_standin(spark, source_dir))
-
-
-def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
-    return evaluation.threshold_sweep(_standin(spark, source_dir))
-
-
 # --- data quality ---------------------------------------------------------------------------
 
 def duplicate_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,3 +363,30 @@ def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def streaming_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_payment_summary(
+        spark, source_dir, fresh_dir(spark, "streaming_payment_summary"))
+
+
+def streaming_review_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_review_alerts(
+        spark, source_dir, fresh_dir(spark, "streaming_review_alerts"))
+
+
+def streaming_daily_delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_daily_delivery_kpis(
+        spark, source_dir, fresh_dir(spark, "streaming_daily_delivery_kpis"))
+
+
+def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_review_dedup(
+        spark, source_dir, fresh_dir(spark, "streaming_review_dedup"))
+
+
+def streaming_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streams.streaming_order_mart(
+        spark, source_dir, fresh_dir(spark, "streaming_order_mart"))

@@ -186,3 +186,103 @@ SELECT o.order_id,
                WHERE r.order_id = o.order_id AND r.review_score IS NOT NULL) AS reviewed
 FROM market_orders o WHERE o.order_status = 'delivered'
 """
+
+# --- data quality ---------------------------------------------------------------------------
+
+_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews", "products",
+           "customers", "sellers", "category_translation")
+_FIRST_COLUMN = {"market_orders": "order_id", "order_items": "order_id",
+                 "order_payments": "order_id", "order_reviews": "review_id",
+                 "products": "product_id", "customers": "customer_id", "sellers": "seller_id",
+                 "category_translation": "product_category_name"}
+
+DUPLICATE_ROWS_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT COUNT(DISTINCT {_FIRST_COLUMN[t]}) FROM {t}) AS distinct_keys"
+    for t in _TABLES
+)
+
+DEDUPE_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows_in, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_out, "
+    f"(SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_removed"
+    for t in _TABLES
+)
+
+_RELATIONS = [
+    ("order_items", "order_id", "market_orders", "order_id"),
+    ("order_payments", "order_id", "market_orders", "order_id"),
+    ("order_reviews", "order_id", "market_orders", "order_id"),
+    ("market_orders", "customer_id", "customers", "customer_id"),
+    ("order_items", "product_id", "products", "product_id"),
+    ("order_items", "seller_id", "sellers", "seller_id"),
+    ("products", "product_category_name", "category_translation", "product_category_name"),
+]
+
+REFERENTIAL_INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}.{ck}->{p}.{pk}' AS relation, COUNT(*) AS child_rows, "
+    f"COUNT(*) FILTER (WHERE x.{ck} IS NULL) AS null_keys, "
+    f"COUNT(*) FILTER (WHERE x.{ck} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {p} y WHERE y.{pk} = x.{ck})) AS orphan_rows FROM {c} x"
+    for c, ck, p, pk in _RELATIONS
+)
+
+ORPHAN_ITEMS_QUARANTINE_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, reason FROM (
+  SELECT i.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM market_orders o WHERE o.order_id = i.order_id)
+      THEN 'missing_order'
+    WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
+      THEN 'missing_product'
+    WHEN NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = i.seller_id)
+      THEN 'missing_seller' END AS reason
+  FROM order_items i)
+WHERE reason IS NOT NULL
+"""
+
+ORDER_TIMELINE_AUDIT_SQL = """
+SELECT COUNT(*) AS orders,
+  COUNT(*) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL)
+    AS delivered_without_date,
+  COUNT(*) FILTER (WHERE order_status <> 'delivered' AND order_delivered_customer_date IS NOT NULL)
+    AS date_without_delivered_status,
+  COUNT(*) FILTER (WHERE order_delivered_customer_date < order_purchase_timestamp)
+    AS delivered_before_purchase,
+  COUNT(*) FILTER (WHERE order_approved_at < order_purchase_timestamp) AS approved_before_purchase,
+  COUNT(*) FILTER (WHERE order_delivered_carrier_date < order_approved_at)
+    AS carrier_before_approval,
+  COUNT(*) FILTER (WHERE order_estimated_delivery_date < order_purchase_timestamp)
+    AS estimate_before_purchase,
+  COUNT(*) FILTER (WHERE order_status NOT IN ('delivered', 'shipped', 'canceled', 'unavailable',
+                                               'invoiced', 'processing', 'created', 'approved'))
+    AS unknown_status
+FROM market_orders
+"""
+
+# --- sampling -------------------------------------------------------------------------------
+
+EARLIEST_ORDERS_SQL = """
+SELECT * FROM market_orders
+ORDER BY order_purchase_timestamp NULLS LAST, order_id LIMIT 2500
+"""
+
+REFERENTIAL_SAMPLE_SQL = f"""
+WITH o AS ({EARLIEST_ORDERS_SQL}),
+i AS (SELECT * FROM order_items WHERE order_id IN (SELECT order_id FROM o))
+SELECT 'market_orders' AS table_name, (SELECT COUNT(*) FROM o) AS rows
+UNION ALL SELECT 'order_items', (SELECT COUNT(*) FROM i)
+UNION ALL SELECT 'order_payments',
+  (SELECT COUNT(*) FROM order_payments WHERE order_id IN (SELECT order_id FROM o))
+UNION ALL SELECT 'order_reviews',
+  (SELECT COUNT(*) FROM order_reviews WHERE order_id IN (SELECT order_id FROM o))
+UNION ALL SELECT 'customers',
+  (SELECT COUNT(*) FROM customers WHERE customer_id IN (SELECT customer_id FROM o))
+UNION ALL SELECT 'sellers', (SELECT COUNT(*) FROM sellers WHERE seller_id IN (SELECT seller_id FROM i))
+UNION ALL SELECT 'products',
+  (SELECT COUNT(*) FROM products WHERE product_id IN (SELECT product_id FROM i))
+UNION ALL SELECT 'category_translation', (SELECT COUNT(*) FROM category_translation)
+"""
+
+RAW_TABLE_INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in _TABLES)
