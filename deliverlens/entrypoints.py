@@ -390,3 +390,14 @@ def streaming_review_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return streams.streaming_order_mart(
         spark, source_dir, fresh_dir(spark, "streaming_order_mart"))
+
+
+# --- catalogue and service follow-ups -------------------------------------------------------
+
+def review_answer_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.review_answer_time_by_month(_tables(spark, source_dir).order_reviews)
+
+
+def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analysis.untranslated_categories(t.products, t.category_translation, t.order_items)

@@ -169,3 +169,43 @@ def repurchase_after_low_review(mart: DataFrame, orders: DataFrame,
         .orderBy("low_review_flag")
     )
 
+
+
+def review_answer_time_by_month(reviews: DataFrame) -> DataFrame:
+    """How fast reviews are answered: per month in which reviews were created, the reviews,
+    how many were answered, the answered share and the mean hours from creation to answer."""
+    hours = ((F.col("review_answer_timestamp") - F.col("review_creation_date"))
+             .cast("decimal(20,6)").cast("double") / F.lit(3600.0))
+    return (
+        reviews.where(F.col("review_creation_date").isNotNull())
+        .groupBy(F.date_format("review_creation_date", "yyyy-MM").alias("review_month"))
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("review_answer_timestamp").alias("answered"),
+            F.avg(hours).alias("avg_hours_to_answer"),
+        )
+        .withColumn("answered_share", F.col("answered") / F.col("reviews"))
+        .select("review_month", "reviews", "answered", "answered_share", "avg_hours_to_answer")
+        .orderBy("review_month")
+    )
+
+
+def untranslated_categories(products: DataFrame, translation: DataFrame,
+                            items: DataFrame) -> DataFrame:
+    """Category names that products use but the translation table lacks (exact match), with
+    how many products carry each and how many item lines sell them, largest first, so the
+    name table can be completed."""
+    names = translation.select("product_category_name").distinct()
+    missing = (
+        products.where(F.col("product_category_name").isNotNull())
+        .join(names, "product_category_name", "left_anti")
+        .select("product_id", "product_category_name")
+    )
+    lines = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return (
+        missing.join(lines, "product_id", "left")
+        .groupBy("product_category_name")
+        .agg(F.count(F.lit(1)).alias("products"),
+             F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("item_lines"))
+        .orderBy(F.desc("item_lines"), F.asc("product_category_name"))
+    )
