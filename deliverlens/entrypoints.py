@@ -225,6 +225,11 @@ def _frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.model_frame(_mart(_tables(spark, source_dir)))
 
 
+def _stored_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The model frame written once to the shared folder, for jobs that pass over it often."""
+    return _stored(spark, _frame(spark, source_dir), fresh_dir(spark, "model_frame"))
+
+
 def model_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return _frame(spark, source_dir)
 
@@ -247,7 +252,8 @@ def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.logistic_coefficients(spark, models.fit_logistic(_frame(spark, source_dir)))
+    return models.logistic_coefficients(
+        spark, models.fit_logistic(_stored_frame(spark, source_dir)))
 
 
 def score_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,7 +261,7 @@ def score_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    holdout_split = split.stratified_split(_frame(spark, source_dir)).checkpoint()
+    holdout_split = models.stored_split(_frame(spark, source_dir))
     train = holdout_split.where(F.col("split") == "train").drop("split")
     test = holdout_split.where(F.col("split") == "test").drop("split")
     return models.fit_forest(train).score(test)
@@ -267,8 +273,8 @@ def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def low_review_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    frame = _frame(spark, source_dir)
-    holdout_split = split.stratified_split(frame).checkpoint()
+    frame = _stored_frame(spark, source_dir)
+    holdout_split = models.stored_split(frame)
     forest = models.fit_forest(holdout_split.where(F.col("split") == "train").drop("split"))
     path = fresh_dir(spark, "low_review_risk_scores")
     models.risk_scores(frame, forest).write.mode("overwrite").parquet(path)

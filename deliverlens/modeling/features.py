@@ -111,29 +111,40 @@ class Preprocessor:
         return list(NUMERIC_FEATURES) + [
             f"{f}={v}" for f in TEXT_FEATURES for v in self.columns[f]]
 
-    def encoded(self, feature: str) -> Column:
-        rare = self.rare.get(feature, [])
-        c = F.col(feature).cast("string")
-        return F.when(c.isin(rare), F.lit(INFREQUENT)).otherwise(c) if rare else c
+    def level_index(self, feature: str) -> Column:
+        """Position of the row's level among the feature's encoded columns: rare levels map to
+        the shared 'infrequent' column, unseen levels to null (an all-zero encoding)."""
+        columns = self.columns[feature]
+        lookup = {v: i for i, v in enumerate(columns) if v != INFREQUENT}
+        for v in self.rare.get(feature, []):
+            lookup[v] = columns.index(INFREQUENT)
+        if not lookup:
+            return F.lit(None).cast("int")
+        table = F.create_map(*[x for k, i in lookup.items() for x in (F.lit(k), F.lit(i))])
+        return F.try_element_at(table, F.col(feature).cast("string"))
+
+    def indexed(self, df: DataFrame) -> DataFrame:
+        """``df`` with one level-index column per text feature, which ``input_columns`` reads."""
+        return df.select("*", *[self.level_index(f).alias(f"_idx_{f}") for f in TEXT_FEATURES])
 
     def input_columns(self) -> list[Column]:
-        """The model inputs as column expressions, in ``terms()`` order."""
+        """The model inputs as column expressions over ``indexed(df)``, in ``terms()`` order."""
         scaled = [
             (F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(self.scales[c])
             for c in NUMERIC_FEATURES
         ]
         onehot = [
-            F.when(self.encoded(f) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
-            for f in TEXT_FEATURES for v in self.columns[f]
+            F.coalesce((F.col(f"_idx_{f}") == F.lit(i)).cast("double"), F.lit(0.0))
+            for f in TEXT_FEATURES for i in range(len(self.columns[f]))
         ]
         return scaled + onehot
 
     def transform(self, df: DataFrame) -> DataFrame:
         inputs = self.input_columns()
         names = [f"_x{i}" for i in range(len(inputs))]
-        wide = df.select("*", *[c.alias(n) for c, n in zip(inputs, names)])
+        wide = self.indexed(df).select("*", *[c.alias(n) for c, n in zip(inputs, names)])
         assembled = VectorAssembler(inputCols=names, outputCol=FEATURES_COL).transform(wide)
-        return assembled.drop(*names)
+        return assembled.drop(*names, *[f"_idx_{f}" for f in TEXT_FEATURES])
 
 
 def fit_preprocessor(train: DataFrame, min_rows: int = RARE_LEVEL_MIN_ROWS) -> Preprocessor:
