@@ -14,7 +14,7 @@ from deliverlens import job
 from deliverlens.modeling import evaluation, features, models, split
 from deliverlens.operators import approximate, enrich, order_fields, quality, rollups, sampling
 from deliverlens.plans import analysis, marts, questions, reports
-from deliverlens.session import fresh_dir
+from deliverlens.session import fresh_dir, store
 from deliverlens.streaming import jobs as streams
 from deliverlens.sources.tables import SourceTables, read_tables
 
@@ -227,7 +227,7 @@ def _frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The model frame written once to the shared folder, for jobs that pass over it often."""
-    return _stored(spark, _frame(spark, source_dir), fresh_dir(spark, "model_frame"))
+    return store(_frame(spark, source_dir), fresh_dir(spark, "model_frame"))
 
 
 def model_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def low_review_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     holdout_split = models.stored_split(frame)
     forest = models.fit_forest(holdout_split.where(F.col("split") == "train").drop("split"))
     path = fresh_dir(spark, "low_review_risk_scores")
-    models.risk_scores(frame, forest).write.mode("overwrite").parquet(path)
+    models.risk_scores(frame, forest).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -290,7 +290,7 @@ def duplicate_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     out = fresh_dir(spark, "dedupe_raw_tables")
     counts = quality.dedupe_raw_tables(spark, _tables(spark, source_dir), out)
-    return _stored(spark, counts, f"{out}/summary")
+    return store(counts, f"{out}/summary")
 
 
 def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,11 +366,6 @@ def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.exported_row_counts(spark, output)
 
 
-def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # --- streaming ------------------------------------------------------------------------------
 
 def streaming_payment_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -94,5 +94,12 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 
 
 def is_delivered(status: str | Column = "order_status") -> Column:
-    """Status equals 'delivered' exactly; never null."""
-    return F.coalesce(col(status) == F.lit(DELIVERED), F.lit(False))
+    """Status equals 'delivered' exactly; never null.  A null-safe comparison rather than a
+    coalesce, so a filter on the flag is still pushed down to the Parquet scan."""
+    return col(status).eqNullSafe(F.lit(DELIVERED))
+
+
+def delivered_rows(status: str | Column = "order_status") -> Column:
+    """Filter for delivered orders.  A plain comparison (a null status fails it), so the
+    predicate is pushed down to the Parquet scan."""
+    return col(status) == F.lit(DELIVERED)

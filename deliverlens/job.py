@@ -23,7 +23,7 @@ from deliverlens.modeling import evaluation, features, split
 from deliverlens.modeling.models import LOGISTIC, MODEL_NAMES, ForestSettings, score_holdout
 from deliverlens.operators.sampling import referential_sample, write_tables
 from deliverlens.plans import marts, reports
-from deliverlens.session import fresh_dir
+from deliverlens.session import fresh_dir, store
 from deliverlens.sources.sinks import write_csv_report, write_json_object
 from deliverlens.sources.tables import SourceTables, read_tables
 
@@ -44,11 +44,6 @@ DASHBOARD_EXPORTS = [
 MANIFEST = "model_run_metadata.json"
 
 
-def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def manifest_row(spark: SparkSession, raw_dir: str, sample_orders: int | None,
                  test_rows: DataFrame) -> DataFrame:
     """One row: input location, sample size, test-row count (from the one-value ``test_rows``
@@ -87,8 +82,8 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
     if sample_orders is not None:
         tables = write_tables(spark, referential_sample(tables, sample_orders), f"{work}/sample")
 
-    enriched = _stored(spark, marts.items_enriched(tables), f"{work}/enriched_items")
-    mart = _stored(spark, marts.order_mart(tables, enriched), f"{work}/order_mart")
+    enriched = store(marts.items_enriched(tables), f"{work}/enriched_items")
+    mart = store(marts.order_mart(tables, enriched), f"{work}/order_mart")
     facts = marts.item_order_facts(enriched, mart)
 
     report_frames = {
@@ -102,9 +97,9 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
     for name, df in report_frames.items():
         write_csv_report(spark, df, output_dir, name)
 
-    frame = _stored(spark, features.model_frame(mart), f"{work}/model_frame")
+    frame = store(features.model_frame(mart), f"{work}/model_frame")
     holdout = score_holdout(frame, forest)
-    scores = _stored(spark, holdout.scores, f"{work}/scores")
+    scores = store(holdout.scores, f"{work}/scores")
     metrics = evaluation.model_metrics(scores)
     chosen = evaluation.best_model(metrics).first()["model"]
     fitted = holdout.models[chosen]
@@ -122,7 +117,7 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
 
     test_rows = scores.where(F.col("model") == LOGISTIC).agg(
         F.count(F.lit(1)).alias("test_rows"))
-    row = _stored(spark, manifest_row(spark, raw_dir, sample_orders, test_rows), f"{work}/manifest")
+    row = store(manifest_row(spark, raw_dir, sample_orders, test_rows), f"{work}/manifest")
     write_json_object(spark, row, output_dir, MANIFEST)
     return row
 

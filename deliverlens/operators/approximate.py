@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deliverlens.functions.columns import is_delivered
+from deliverlens.functions.columns import delivered_rows
 from deliverlens.operators import order_fields as of
 
 # Relative standard deviation of the HyperLogLog++ estimate; 1% keeps every month's estimate
@@ -37,7 +37,7 @@ def approx_distinct_customers_by_month(orders: DataFrame, customers: DataFrame)
 
 
 def _delivered_days(orders: DataFrame) -> DataFrame:
-    return orders.where(is_delivered() & F.col(of.DELIVERED_AT).isNotNull()).select(
+    return orders.where(delivered_rows() & F.col(of.DELIVERED_AT).isNotNull()).select(
         "customer_id", of.delivery_days().alias("delivery_days"))
 
 

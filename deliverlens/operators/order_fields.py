@@ -15,6 +15,7 @@ from deliverlens.functions.columns import (
     days_between,
     from_cents,
     cents,
+    delivered_rows,
     is_delivered,
 )
 
@@ -135,7 +136,7 @@ def delivered_reviewed_orders(orders: DataFrame, reviews: DataFrame) -> DataFram
     """Delivered orders, each marked ``reviewed`` when any of its reviews carries a score."""
     scored = reviews.where(F.col("review_score").isNotNull()).select("order_id").distinct()
     return (
-        orders.where(is_delivered()).select("order_id")
+        orders.where(delivered_rows()).select("order_id")
         .join(scored.withColumn("reviewed", F.lit(True)), "order_id", "left")
         .select("order_id", F.coalesce("reviewed", F.lit(False)).alias("reviewed"))
     )

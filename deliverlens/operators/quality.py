@@ -58,13 +58,13 @@ def dedupe_table(df: DataFrame, out_dir: str, name: str, spark) -> DataFrame:
     grouping runs once and an executor loss cannot make the two outputs disagree.
     """
     grouped_path = f"{out_dir}/grouped/{name}"
-    _row_groups(df).write.mode("overwrite").parquet(grouped_path)
+    _row_groups(df).write.mode("errorifexists").parquet(grouped_path)
     grouped = spark.read.parquet(grouped_path)
-    grouped.drop("_copies").write.mode("overwrite").parquet(f"{out_dir}/deduplicated/{name}")
+    grouped.drop("_copies").write.mode("errorifexists").parquet(f"{out_dir}/deduplicated/{name}")
     grouped.where(F.col("_copies") > 1).select(
         *[c for c in grouped.columns if c != "_copies"],
         (F.col("_copies") - 1).alias("removed_copies"),
-    ).write.mode("overwrite").parquet(f"{out_dir}/removed/{name}")
+    ).write.mode("errorifexists").parquet(f"{out_dir}/removed/{name}")
     return grouped.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_in"),
         F.count(F.lit(1)).alias("rows_out"),
@@ -129,13 +129,13 @@ def orphan_items_quarantine(spark, tables: SourceTables, out_dir: str) -> DataFr
     """
     staged = f"{out_dir}/checked_items"
     item_checks(tables).withColumn("_outcome", F.coalesce("reason", F.lit("clean"))) \
-        .write.mode("overwrite").partitionBy("_outcome").parquet(staged)
+        .write.mode("errorifexists").partitionBy("_outcome").parquet(staged)
     checked = spark.read.parquet(staged)
     item_columns = tables.order_items.columns
     checked.where(F.col("_outcome") == "clean").select(*item_columns) \
-        .write.mode("overwrite").parquet(f"{out_dir}/clean_items")
+        .write.mode("errorifexists").parquet(f"{out_dir}/clean_items")
     checked.where(F.col("_outcome") != "clean").select(*item_columns, "reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/quarantine").select(
         "order_id", "order_item_id", "product_id", "seller_id", "reason")
 

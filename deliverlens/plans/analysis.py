@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deliverlens.functions.columns import cents, from_cents, is_delivered
+from deliverlens.functions.columns import cents, delivered_rows, from_cents
 from deliverlens.functions.frames import join_null_safe
 from deliverlens.functions.ranking import DAYS_BUCKET, exact_percentiles
 from deliverlens.operators import order_fields as of
@@ -97,7 +97,7 @@ def repeat_customer_summary(orders: DataFrame, customers: DataFrame) -> DataFram
 
 
 def _delivered_with_date(orders: DataFrame) -> DataFrame:
-    return orders.where(is_delivered() & F.col(of.DELIVERED_AT).isNotNull())
+    return orders.where(delivered_rows() & F.col(of.DELIVERED_AT).isNotNull())
 
 
 def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 The stored mart keeps, beside every order's row, a fingerprint of all source rows that feed
 that row: the order itself, its customer record, and its item (with the product's category and
 the seller's region), payment and review rows, repeats included.  A merge recomputes only the
-fingerprints, which are sums of row hashes per order (one pass, partial aggregation, no mart
-logic), finds the orders whose fingerprint is new or different, rebuilds the mart rows of just
-those orders, and writes a new version of the table: untouched rows are carried over as they
-are.  Running the merge again without new input finds no changed order.
+fingerprints -- per-order sums of row hashes, one grouped pass over each child table with no
+modes, durations or flags -- finds the orders whose fingerprint is new or different, rebuilds
+the mart rows of just those orders, and writes a new version of the table: untouched rows are
+carried over as they are.  Running the merge again without new input finds no changed order.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins from runtime sizes
 # (broadcasting a side only once its measured size is under the threshold), coalesces small
@@ -45,3 +45,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/deliverlens/{name}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the stored table.
+
+    Reusing a stored table avoids recomputing it for every consumer and cuts the lineage, so a
+    lost executor recomputes from the stored files rather than from the sources.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -3,9 +3,11 @@ review landing and the order mart.
 
 Every job reads its tables with the file stream source, keeps its running aggregates in
 Spark's state store under a checkpoint folder, and writes through ``foreachBatch`` into a keyed
-log: each micro-batch writes the rows it changed into its own ``batch=<id>`` partition with
-overwrite, so a batch that is replayed after a failure or restart replaces its own output
-instead of adding to it (exactly-once).  The current table is the latest version of every key.
+log: each micro-batch writes the rows it changed into a new ``batch=<id>/attempt=<uuid>``
+folder and never touches earlier output.  A batch replayed after a failure or restart writes the
+same rows again under a new attempt; readers keep one committed attempt per batch (an attempt
+that failed before its commit holds no visible files), so nothing is counted twice
+(exactly-once).  The current table is the latest version of every key.
 
 The jobs run with ``availableNow`` triggers: each call consumes what has arrived, in as many
 micro-batches as ``files_per_trigger`` allows, and stops; calling again later continues from
@@ -14,6 +16,7 @@ the checkpoint.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,7 @@ from deliverlens.functions.columns import (
 from deliverlens.sources.tables import SCHEMAS
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
@@ -43,10 +47,18 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str |
 
 def _log_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{BATCH}={batch_id}")
+        attempt = f"a{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{sink}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
     return write
 
 
+def _log(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The rows of a job's sink, taking one committed attempt per micro-batch."""
+    log = spark.read.parquet(f"{work_dir}/sink")
+    first = log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return log.join(first, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+
 def _run(updates: DataFrame, work_dir: str, mode: str) -> None:
     query = (
         updates.writeStream.outputMode(mode)
@@ -62,7 +74,7 @@ def _run(updates: DataFrame, work_dir: str, mode: str) -> None:
 
 def latest(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
     """The current version of every key in a job's keyed log."""
-    log = spark.read.parquet(f"{work_dir}/sink")
+    log = _log(spark, work_dir)
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     return log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")).select(*keys, "_v.*")
@@ -163,7 +175,7 @@ def streaming_review_dedup(spark: SparkSession, source_dir: str, work_dir: str,
     columns = reviews.columns
     unique = reviews.withColumn("_row_key", row_key(columns)).dropDuplicates(["_row_key"])
     _run(unique, work_dir, "append")
-    return spark.read.parquet(f"{work_dir}/sink").select(*columns)
+    return _log(spark, work_dir).select(*columns)
 
 
 # --- order mart -----------------------------------------------------------------------------
