@@ -402,3 +402,16 @@ def review_answer_time_by_month(spark: SparkSession, source_dir: str) -> DataFra
 def untranslated_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return analysis.untranslated_categories(t.products, t.category_translation, t.order_items)
+
+
+def seller_monthly_late_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.seller_monthly_late_share(
+        _facts(_tables(spark, source_dir), ("purchase_month",)))
+
+
+def category_review_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.category_review_gap(_facts(_tables(spark, source_dir)))
+
+
+def freight_share_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.freight_share_by_route(_facts(_tables(spark, source_dir), ("customer_state",)))

@@ -209,3 +209,52 @@ def untranslated_categories(products: DataFrame, translation: DataFrame,
              F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("item_lines"))
         .orderBy(F.desc("item_lines"), F.asc("product_category_name"))
     )
+
+
+def seller_monthly_late_share(facts: DataFrame) -> DataFrame:
+    """Per seller and purchase month of delivered orders: item lines, orders and the share of
+    lines from late orders, to tell a seller's recent lateness from a chronic one.  ``facts``
+    carry the order's ``purchase_month``."""
+    per_order = _per_order_then(facts.where("delivered_flag"), ["seller_id", "purchase_month"])
+    return per_order.groupBy("seller_id", "purchase_month").agg(
+        F.sum("items").alias("items"),
+        F.count(F.lit(1)).alias("orders"),
+        (F.sum("late_items") / F.sum("items")).alias("late_share"),
+    )
+
+
+def category_review_gap(facts: DataFrame) -> DataFrame:
+    """Per item category, the mean review of its on-time and of its late delivered orders (each
+    order counted once per category) and the gap between them: where lateness hurts most."""
+    per_order = (
+        facts.where(F.col("delivered_flag") & F.col("review_score").isNotNull()
+                    & F.col("product_category_name_english").isNotNull())
+        .groupBy("product_category_name_english", "order_id")
+        .agg(F.max("review_score").alias("review_score"), F.max("late_flag").alias("late"))
+    )
+    grouped = per_order.groupBy("product_category_name_english").agg(
+        F.count_if(~F.col("late")).alias("on_time_orders"),
+        F.count_if(F.col("late")).alias("late_orders"),
+        F.avg(F.when(~F.col("late"), F.col("review_score"))).alias("avg_review_on_time"),
+        F.avg(F.when(F.col("late"), F.col("review_score"))).alias("avg_review_late"),
+    )
+    return grouped.withColumn(
+        "review_gap", F.col("avg_review_on_time") - F.col("avg_review_late"))
+
+
+def freight_share_by_route(facts: DataFrame) -> DataFrame:
+    """Per seller region (the item's own seller) and customer region of delivered orders: item
+    lines, item revenue, freight and freight as a share of item revenue (null without revenue).
+    ``facts`` carry the order's ``customer_state``."""
+    per_order = _per_order_then(facts.where("delivered_flag"), ["seller_state", "customer_state"])
+    grouped = per_order.groupBy("seller_state", "customer_state").agg(
+        F.sum("items").alias("items"),
+        F.coalesce(F.sum("price_cents"), F.lit(0)).alias("_price"),
+        F.coalesce(F.sum("freight_cents"), F.lit(0)).alias("_freight"),
+    )
+    return grouped.select(
+        "seller_state", "customer_state", "items",
+        from_cents("_price").alias("revenue"), from_cents("_freight").alias("freight"),
+        F.try_divide(F.col("_freight").cast("double"), F.col("_price").cast("double"))
+        .alias("freight_share"),
+    )

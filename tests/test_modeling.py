@@ -155,3 +155,12 @@ def test_importance_of_an_ignored_feature_is_zero(spark, frame):
     assert set(got) == set(features.FEATURES)
     assert all(v == 0.0 for f, v in got.items() if f != "delay_days")
     assert got["delay_days"] != 0.0
+
+
+def test_risk_ranks_are_gapless_and_follow_probability(frame):
+    fitted = models.fit_logistic(frame)
+    ranked = models.risk_scores(frame, fitted).collect()
+    assert sorted(r.risk_rank for r in ranked) == list(range(1, len(ranked) + 1))
+    ordered = sorted(ranked, key=lambda r: r.risk_rank)
+    for before, after in zip(ordered, ordered[1:]):
+        assert (before.probability, after.order_id) >= (after.probability, before.order_id)
