@@ -22,6 +22,9 @@ FEATURES = NUMERIC_FEATURES + TEXT_FEATURES
 
 RARE_LEVEL_MIN_ROWS = 20
 INFREQUENT = "infrequent"
+# The text features are regions, route labels and categories.  Their levels are gathered to the
+# driver and become literal lookups, so their number is checked against this bound.
+MAX_LEVELS = 10000
 FEATURES_COL = "features"
 
 
@@ -147,9 +150,15 @@ class Preprocessor:
         return assembled.drop(*names, *[f"_idx_{f}" for f in TEXT_FEATURES])
 
 
-def fit_preprocessor(train: DataFrame, min_rows: int = RARE_LEVEL_MIN_ROWS) -> Preprocessor:
+def fit_preprocessor(train: DataFrame, min_rows: int = RARE_LEVEL_MIN_ROWS,
+                     max_levels: int = MAX_LEVELS) -> Preprocessor:
+    """Fit scaling and encoding on ``train``.  Only the ten means and deviations and the level
+    counts reach the driver; more than ``max_levels`` levels is refused rather than gathered."""
     stats = scaling_stats(train).collect()
-    levels = level_counts(train, min_rows).collect()
+    levels = level_counts(train, min_rows).limit(max_levels + 1).collect()
+    if len(levels) > max_levels:
+        raise ValueError(f"text features have more than {max_levels} levels; "
+                         "they are meant to be regions, route labels and categories")
     columns: dict[str, list[str]] = {f: [] for f in TEXT_FEATURES}
     rare: dict[str, list[str]] = {f: [] for f in TEXT_FEATURES}
     for row in levels:
