@@ -80,10 +80,6 @@ def latest(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")).select(*keys, "_v.*")
 
 
-def _source(spark, source_dir, table, pattern, files_per_trigger):
-    return read_stream(spark, source_dir, table, pattern, files_per_trigger)
-
-
 # --- payment summary ------------------------------------------------------------------------
 
 def streaming_payment_summary(spark: SparkSession, source_dir: str, work_dir: str,
@@ -91,7 +87,7 @@ def streaming_payment_summary(spark: SparkSession, source_dir: str, work_dir: st
                               files_per_trigger: int | None = None) -> DataFrame:
     """Payment rows by type kept current as payments stream in; returns the current summary
     (rows, value and mean instalments per non-null type, rounded; largest value first)."""
-    payments = _source(spark, source_dir, "order_payments", pattern, files_per_trigger)
+    payments = read_stream(spark, source_dir, "order_payments", pattern, files_per_trigger)
     running = payments.where(F.col("payment_type").isNotNull()).groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(cents("payment_value")).alias("value_cents"),
@@ -116,7 +112,7 @@ def streaming_review_alerts(spark: SparkSession, source_dir: str, work_dir: str,
     """Orders whose mean review score so far is at most ``low_max``.  Per-order sums live in
     the state store, so an order's reviews may arrive in any batches; an order whose mean rises
     above the bound drops out of the current result."""
-    reviews = _source(spark, source_dir, "order_reviews", pattern, files_per_trigger)
+    reviews = read_stream(spark, source_dir, "order_reviews", pattern, files_per_trigger)
     running = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("scored"),
@@ -138,7 +134,7 @@ def streaming_daily_delivery_kpis(spark: SparkSession, source_dir: str, work_dir
     days.  No watermark drops anything: a row arriving long after its date updates that
     date's totals.  Elapsed time is summed as exact decimal seconds, so the mean does not
     depend on how rows were split into batches."""
-    orders = _source(spark, source_dir, "market_orders", pattern, files_per_trigger)
+    orders = read_stream(spark, source_dir, "market_orders", pattern, files_per_trigger)
     delivered = orders.where(
         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
     running = delivered.groupBy(
@@ -171,7 +167,7 @@ def streaming_review_dedup(spark: SparkSession, source_dir: str, work_dir: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Land review rows once each: rows equal in every column are one row, across batches and
     restarts.  Returns the landed table."""
-    reviews = _source(spark, source_dir, "order_reviews", pattern, files_per_trigger)
+    reviews = read_stream(spark, source_dir, "order_reviews", pattern, files_per_trigger)
     columns = reviews.columns
     unique = reviews.withColumn("_row_key", row_key(columns)).dropDuplicates(["_row_key"])
     _run(unique, work_dir, "append")
@@ -226,7 +222,7 @@ def streaming_order_mart(spark: SparkSession, source_dir: str, work_dir: str,
     patterns = patterns or {}
 
     def src(table):
-        return _source(spark, source_dir, table, patterns.get(table), files_per_trigger)
+        return read_stream(spark, source_dir, table, patterns.get(table), files_per_trigger)
 
     events = _events(src("market_orders"), src("order_items"), src("order_payments"),
                      src("order_reviews"))
