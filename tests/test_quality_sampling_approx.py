@@ -108,3 +108,16 @@ def test_sampled_run_writes_every_artifact(spark, data_dir, scratch):
             assert row.rows == 10
         if row.file_name == "feature_importance.csv":
             assert row.rows == 14
+
+
+def test_run_manifest_is_one_json_object(spark, data_dir, scratch):
+    source = f"{data_dir}/sf0.01"
+    row = job.run_manifest(spark, read_tables(spark, source), source, scratch).first()
+    with open(os.path.join(scratch, job.MANIFEST), encoding="utf-8") as fh:
+        text = fh.read()
+    meta = json.loads(text)
+    assert text.count("\n") <= 1 and "sample_orders" in meta and meta["sample_orders"] is None
+    frame_rows = entrypoints.model_frame(spark, source).count()
+    assert meta["test_rows"] == row.test_rows == math.ceil(0.2 * frame_rows)
+    assert meta["models"] == ["Logistic Regression", "Random Forest"]
+    assert meta["dashboard_exports"] == job.DASHBOARD_EXPORTS
