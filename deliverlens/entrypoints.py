@@ -62,10 +62,12 @@ def category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines with their product's English category and their seller's region."""
     return marts.items_enriched(_tables(spark, source_dir))
 
 
 def item_order_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines with their order's delivery, lateness, route and review outcome."""
     return _facts(_tables(spark, source_dir))
 
 
@@ -89,6 +91,7 @@ def order_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def purchase_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, the 'YYYY-MM' month of purchase used as the monthly report key."""
     return order_fields.purchase_month(_tables(spark, source_dir).market_orders)
 
 
@@ -97,6 +100,7 @@ def order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order: late, slow but on time, or fast/expected."""
     return order_fields.delivery_segment(_tables(spark, source_dir).market_orders)
 
 
@@ -108,6 +112,7 @@ def delivered_reviewed_orders(spark: SparkSession, source_dir: str) -> DataFrame
 # --- marts ----------------------------------------------------------------------------------
 
 def order_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full order-grain mart behind the reports and the models."""
     return _mart(_tables(spark, source_dir))
 
 
@@ -231,36 +236,44 @@ def _stored_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered, reviewed orders with fourteen complete features and a 0/1 low-review label."""
     return _frame(spark, source_dir)
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model-frame order with its exact, repeatable 80/20 train/test assignment."""
     return split.stratified_split(_frame(spark, source_dir)).select("order_id", "label", "split")
 
 
 def standard_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and population deviation of the ten numeric features over the model frame."""
     return features.scaling_stats(_frame(spark, source_dir))
 
 
 def one_hot_rare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Level counts of the four text features and the column each level encodes to."""
     return features.level_counts(_frame(spark, source_dir))
 
 
 def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class weights that balance low and other reviews over the training rows."""
     parts = split.stratified_split(_frame(spark, source_dir))
     return features.balanced_weights(parts.where(F.col("split") == "train"))
 
 
 def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficients of the class-balanced L2 logistic regression fitted on the model frame."""
     return models.logistic_coefficients(
         spark, models.fit_logistic(_stored_frame(spark, source_dir)))
 
 
 def score_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both models fitted on the training rows; every test row's class and probability per model."""
     return models.score_holdout(_frame(spark, source_dir)).scores
 
 
 def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class-balanced random forest trained on the training rows, scoring the test rows."""
     holdout_split = models.stored_split(_frame(spark, source_dir))
     train = holdout_split.where(F.col("split") == "train").drop("split")
     test = holdout_split.where(F.col("split") == "test").drop("split")
@@ -268,11 +281,13 @@ def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy lost when each raw feature is shuffled, for the model with the best ROC area."""
     holdout = models.score_holdout(_frame(spark, source_dir))
     return evaluation.importance_of_best(holdout)
 
 
 def low_review_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every model-frame order scored by the forest and ranked by low-review risk (stored)."""
     frame = _stored_frame(spark, source_dir)
     holdout_split = models.stored_split(frame)
     forest = models.fit_forest(holdout_split.where(F.col("split") == "train").drop("split"))
@@ -288,6 +303,7 @@ def duplicate_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dedupe_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeats removed from every table (copies kept aside), with row counts."""
     out = fresh_dir(spark, "dedupe_raw_tables")
     counts = quality.dedupe_raw_tables(spark, _tables(spark, source_dir), out)
     return store(counts, f"{out}/summary")
@@ -298,6 +314,7 @@ def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def orphan_items_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item lines whose order, product or seller is missing, split from the clean lines."""
     return quality.orphan_items_quarantine(
         spark, _tables(spark, source_dir), fresh_dir(spark, "orphan_items_quarantine"))
 
@@ -313,6 +330,7 @@ def earliest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def referential_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The eight tables cut to the earliest orders and what they reference, stored, with counts."""
     sample = sampling.referential_sample(_tables(spark, source_dir))
     stored = sampling.write_tables(spark, sample, fresh_dir(spark, "referential_sample"))
     return sampling.table_counts(stored)
@@ -341,26 +359,31 @@ def approx_median_delivery_days(spark: SparkSession, source_dir: str) -> DataFra
 # --- the batch job and its pieces -----------------------------------------------------------
 
 def raw_table_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed copies of the eight source tables, stored, with their row counts."""
     stored = sampling.write_tables(spark, _tables(spark, source_dir),
                                    fresh_dir(spark, "raw_table_ingest"))
     return sampling.table_counts(stored)
 
 
 def run_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run manifest (input, sample size, test rows, models, report files), written as JSON."""
     return job.run_manifest(spark, _tables(spark, source_dir), source_dir,
                             fresh_dir(spark, "run_manifest"))
 
 
 def full_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch job over all orders; returns the manifest row."""
     return job.run_job(spark, source_dir, fresh_dir(spark, "full_run"))
 
 
 def sampled_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch job over the 2,500 earliest orders and what they reference."""
     return job.run_job(spark, source_dir, fresh_dir(spark, "sampled_run"),
                        sample_orders=sampling.SAMPLE_ORDERS)
 
 
 def report_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs the job and lists each written report file with its data-row count."""
     output = fresh_dir(spark, "report_csv_export")
     job.run_job(spark, source_dir, output)
     return job.exported_row_counts(spark, output)
