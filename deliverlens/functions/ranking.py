@@ -67,14 +67,37 @@ def prefix_sums(df: DataFrame, groups: Sequence[str], order: str, measures: dict
 
 def row_ranks(df: DataFrame, groups: Sequence[str], order: str, ties: Sequence[str],
               bucket_width: float, rank_col: str = "rank") -> DataFrame:
+    """1-based position of every row within its group (see ``ranks_and_bucket_totals``)."""
+    return ranks_and_bucket_totals(df, groups, order, ties, bucket_width, rank_col)[0]
+
+
+def ranks_and_bucket_totals(df: DataFrame, groups: Sequence[str], order: str,
+                            ties: Sequence[str], bucket_width: float,
+                            rank_col: str = "rank") -> tuple[DataFrame, DataFrame]:
     """1-based position of every row within its group, by ``order`` then ``ties`` ascending.
 
-    ``(groups, order, ties)`` must identify a row; rows keep all of their columns.
+    ``(groups, order, ties)`` must identify a row and the group values must not be null; rows
+    keep all of their columns.  The rows are shuffled once, into the window over
+    ``(groups, bucket)``; the per-bucket offsets come from a partial aggregation and are joined
+    on the same keys with a plain equi-join, so that join reuses the window's partitioning.
+    Also returns the small ``(groups, bucket, _t)`` table of rows per bucket, from which group
+    sizes follow without another pass over the rows.
     """
-    keys = [*groups, order, *ties]
-    ranks = prefix_sums(df.select(*keys), groups, order, {"_n": F.count(F.lit(1))},
-                        bucket_width, ties)
-    return join_null_safe(df, ranks.select(*keys, (F.col("_n_before") + 1).alias(rank_col)), keys)
+    groups = list(groups)
+    bucketed = df.withColumn(BUCKET, F.floor(F.col(order) / F.lit(bucket_width)))
+    totals = bucketed.groupBy(*groups, BUCKET).agg(F.count(F.lit(1)).alias("_t"))
+    grid = (Window.partitionBy(*groups) if groups else Window.partitionBy()) \
+        .orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, BUCKET,
+                            F.coalesce(F.sum("_t").over(grid), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*groups, BUCKET).orderBy(order, *ties)
+    ranked = bucketed.withColumn("_within", F.row_number().over(inside))
+    out = (
+        ranked.join(offsets, [*groups, BUCKET])
+        .withColumn(rank_col, F.col("_offset") + F.col("_within"))
+        .drop(BUCKET, "_offset", "_within")
+    )
+    return out, totals
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
