@@ -114,7 +114,9 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
     groups = list(groups)
     values = df.where(F.col(value).isNotNull()).select(*groups, value)
     counts = prefix_sums(values, groups, value, {"_n": F.count(F.lit(1))}, bucket_width)
-    totals = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("_m"))
+    # Group sizes from the distinct-value counts: the same exchanges as ``counts``, so the input
+    # is not read again for them.
+    totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_m"))
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
     # For each group the (small) list of ranks that the requested percentiles touch.
     targets = totals.select(
