@@ -28,18 +28,29 @@ def item_rollup(enriched: DataFrame) -> DataFrame:
 
     items_count counts rows (repeats too); products_count and sellers_count count distinct
     non-null ids; sums are 0 when every value is null.  The modes ignore null values and fall back
-    to 'unknown'.  Distinct counts are planned as a two-level aggregation, so an order with very
-    many lines is spread over tasks instead of being held as one set.
+    to 'unknown'.
+
+    Two aggregations, joined on ``order_id``: counts, sums and modes in one hash aggregation, and
+    the distinct counts in Spark's two-level distinct aggregation, so an order with very many
+    lines is spread over tasks instead of being held as one set.  Both come out partitioned by
+    ``order_id``, so the join adds no shuffle; keeping the modes out of the distinct aggregation
+    also keeps that aggregation hash-based instead of sort-based.
     """
-    return enriched.groupBy("order_id").agg(
+    sums = enriched.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_count"),
-        F.count_distinct("product_id").alias("products_count"),
-        F.count_distinct("seller_id").alias("sellers_count"),
         money_sum_or_zero("price").alias("item_revenue"),
         money_sum_or_zero("freight_value").alias("freight_revenue"),
         mode_or_unknown("product_category_name_english").alias("primary_category"),
         mode_or_unknown("seller_state").alias("seller_state"),
     )
+    distinct = enriched.groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("products_count"),
+        F.count_distinct("seller_id").alias("sellers_count"),
+    )
+    return sums.join(distinct, "order_id").select(
+        "order_id", "items_count", "products_count", "sellers_count", "item_revenue",
+        "freight_revenue", "primary_category", "seller_state",
+    )
 
 
 def item_metrics(items: DataFrame) -> DataFrame:
