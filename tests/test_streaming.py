@@ -82,3 +82,37 @@ def test_order_mart_stream_with_children_first(spark, data_dir, scratch):
     want = duckdb_connection(source).execute(duckdb_sql.STREAMING_ORDER_MART_SQL).fetchall()
     problems = mismatches([tuple(r) for r in got.collect()], want)
     assert not problems, "\n".join(problems)
+
+
+def test_replayed_batch_after_a_crash_is_not_counted_twice(spark, data_dir, scratch, monkeypatch):
+    source = f"{data_dir}/odd"
+    staging, landing = _folders(scratch)
+    _arrive(_chunks(source, "order_reviews", staging, 3), landing)
+    work = os.path.join(scratch, "work")
+    real_writer = jobs._log_writer
+    crashed = []
+
+    def crashing_writer(sink):
+        write = real_writer(sink)
+
+        def once(batch, batch_id):
+            write(batch, batch_id)
+            if batch_id == 1 and not crashed:
+                crashed.append(batch_id)
+                # The batch's rows are committed, but the job dies before Spark records it.
+                raise RuntimeError("made-up failure after the sink write")
+        return once
+
+    monkeypatch.setattr(jobs, "_log_writer", crashing_writer)
+    with pytest.raises(Exception):
+        jobs.streaming_review_dedup(spark, landing, work, pattern="order_reviews-*.parquet",
+                                    files_per_trigger=1)
+    got = jobs.streaming_review_dedup(spark, landing, work, pattern="order_reviews-*.parquet",
+                                      files_per_trigger=1)
+    assert crashed == [1]
+    replayed = [d for d in os.listdir(os.path.join(work, "sink", "batch=1"))
+                if d.startswith("attempt=")]
+    assert len(replayed) == 2
+    want = duckdb_connection(source).execute(duckdb_sql.STREAMING_REVIEW_DEDUP_SQL).fetchall()
+    problems = mismatches([tuple(r) for r in got.collect()], want)
+    assert not problems, "\n".join(problems)
