@@ -28,10 +28,12 @@ from deliverlens.functions.columns import (
     from_cents,
     round_half_even,
 )
+from deliverlens.sources.sinks import committed_subfolders
 from deliverlens.sources.tables import SCHEMAS
 
 BATCH = "batch"
 ATTEMPT = "attempt"
+SNAPSHOTS = "snapshots"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
@@ -72,14 +74,48 @@ def _run(updates: DataFrame, work_dir: str, mode: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _newest_snapshot(spark: SparkSession, work_dir: str) -> int | None:
+    names = committed_subfolders(spark, f"{work_dir}/{SNAPSHOTS}", "upto=")
+    return max((int(n.split("=", 1)[1]) for n in names), default=None)
+
+
 def latest(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current version of every key in a job's keyed log."""
+    """The current version of every key in a job's keyed log: the newest committed snapshot
+    (see ``compact``) plus the batches written after it."""
     log = _log(spark, work_dir)
+    upto = _newest_snapshot(spark, work_dir)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{work_dir}/{SNAPSHOTS}/upto={upto}")
+        log = log.where(F.col(BATCH) > F.lit(upto)).unionByName(
+            snapshot.withColumn(BATCH, F.lit(upto)))
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     return log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")).select(*keys, "_v.*")
 
 
+def compact(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> int | None:
+    """Write the current version of every key as a snapshot covering all batches written so
+    far, so that later reads start from it instead of the whole log; returns the last batch the
+    snapshot covers.  Earlier batch folders are kept (readers skip them by partition pruning).
+    Safe to run while the stream is running: batches after the snapshot are still read."""
+    log = _log(spark, work_dir)
+    upto = log.agg(F.max(BATCH)).first()[0]
+    if upto is None or upto == _newest_snapshot(spark, work_dir):
+        return upto
+    # Exactly the batches up to ``upto``: a batch committed meanwhile is read again later.
+    bounded = log.where(F.col(BATCH) <= F.lit(upto))
+    values = [c for c in bounded.columns if c not in (*keys, BATCH)]
+    previous = _newest_snapshot(spark, work_dir)
+    if previous is not None:
+        snapshot = spark.read.parquet(f"{work_dir}/{SNAPSHOTS}/upto={previous}")
+        bounded = bounded.where(F.col(BATCH) > F.lit(previous)).unionByName(
+            snapshot.withColumn(BATCH, F.lit(previous)))
+    current = bounded.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")).select(*keys, "_v.*")
+    current.write.mode("errorifexists").parquet(f"{work_dir}/{SNAPSHOTS}/upto={upto}")
+    return upto
+
+
 # --- payment summary ------------------------------------------------------------------------
 
 def streaming_payment_summary(spark: SparkSession, source_dir: str, work_dir: str,

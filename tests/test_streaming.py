@@ -116,3 +116,22 @@ def test_replayed_batch_after_a_crash_is_not_counted_twice(spark, data_dir, scra
     want = duckdb_connection(source).execute(duckdb_sql.STREAMING_REVIEW_DEDUP_SQL).fetchall()
     problems = mismatches([tuple(r) for r in got.collect()], want)
     assert not problems, "\n".join(problems)
+
+
+def test_compaction_keeps_the_current_result(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    staging, landing = _folders(scratch)
+    files = _chunks(source, "order_reviews", staging, 4)
+    work = os.path.join(scratch, "work")
+    pattern = "order_reviews-*.parquet"
+    _arrive(files[:2], landing)
+    jobs.streaming_review_alerts(spark, landing, work, pattern=pattern, files_per_trigger=1)
+    first = jobs.compact(spark, work, ["order_id"])
+    assert jobs.compact(spark, work, ["order_id"]) == first
+    _arrive(files[2:], landing)
+    jobs.streaming_review_alerts(spark, landing, work, pattern=pattern, files_per_trigger=1)
+    assert jobs.compact(spark, work, ["order_id"]) > first
+    got = jobs.streaming_review_alerts(spark, landing, work, pattern=pattern, files_per_trigger=1)
+    want = duckdb_connection(source).execute(duckdb_sql.STREAMING_REVIEW_ALERTS_SQL).fetchall()
+    problems = mismatches([tuple(r) for r in got.collect()], want)
+    assert not problems, "\n".join(problems)
