@@ -121,3 +121,26 @@ def test_run_manifest_is_one_json_object(spark, data_dir, scratch):
     assert meta["test_rows"] == row.test_rows == math.ceil(0.2 * frame_rows)
     assert meta["models"] == ["Logistic Regression", "Random Forest"]
     assert meta["dashboard_exports"] == job.DASHBOARD_EXPORTS
+
+
+def test_approximate_quantiles_by_state_are_actual_values_near_the_rank(spark, data_dir):
+    t = read_tables(spark, f"{data_dir}/odd")
+    got = approximate.approx_delivery_quantiles_by_state(t.market_orders, t.customers).collect()
+    rows = (t.market_orders.where((F.col("order_status") == "delivered")
+                                  & F.col("order_delivered_customer_date").isNotNull())
+            .join(t.customers.select("customer_id", "customer_state"), "customer_id", "left")
+            .select("customer_state",
+                    ((F.col("order_delivered_customer_date") - F.col("order_purchase_timestamp"))
+                     .cast("decimal(20,6)").cast("double") / 86400).alias("d")).collect())
+    by_state = {}
+    for r in rows:
+        by_state.setdefault(r.customer_state, []).append(r.d)
+    assert {r.customer_state for r in got} == set(by_state)
+    for r in got:
+        values = np.sort(by_state[r.customer_state])
+        m = len(values)
+        assert r.orders == m and r.p50_delivery_days <= r.p90_delivery_days
+        for q, v in ((0.5, r.p50_delivery_days), (0.9, r.p90_delivery_days)):
+            ranks = np.where(np.isclose(values, v, rtol=0, atol=1e-12))[0]
+            assert ranks.size > 0
+            assert np.min(np.abs(ranks - q * (m - 1))) <= max(1.0, 0.01 * m)
