@@ -4,8 +4,9 @@ holds the tables, and returns the full result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deliverlens.llm import mixing
+from deliverlens.llm import fingerprints, mixing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +19,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
     mixed = mixing.mix_sources(docs, weights=[5, 2, 1], share=1.5, max_passes=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of an edited copy, with their estimated likeness and the
+    likeness to the next document."""
+    compared = fingerprints.compare_with_next(
+        _table(spark, folder, "documents").select("doc_id", "text"))
+    return compared.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        "near_edited", "near_next")
