@@ -3,10 +3,10 @@ holds the tables, and returns the full result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlens.llm import fingerprints, mixing
+from deliverlens.llm import fingerprints, mixing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
         fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         "near_edited", "near_next")
+
+
+def _id_remainder(column: str, divisor: int) -> Column:
+    """Split ids into reproducible parts by the CRC-32 of the id written as text."""
+    return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")),
+                  F.lit(divisor))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, by a model that never sees the labels of the held-out
+    fifth of the ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, _table(spark, folder, "labels"), _id_remainder("doc_id", 5) != 0)
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", (_id_remainder("doc_id", 5) == 0).alias("held_out"), "score",
+                         "predicted")
