@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlens.llm import fingerprints, mixing, toxicity
+from deliverlens.llm import decontamination, fingerprints, mixing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", (_id_remainder("doc_id", 5) == 0).alias("held_out"), "score",
                          "predicted")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark text in every document: words inside it, the items it comes from, and whether it
+    makes up a twentieth of the document."""
+    marked = decontamination.mark_passages(
+        _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return marked.select(
+        "doc_id", "n_words", decontamination.hit_words().alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"))
