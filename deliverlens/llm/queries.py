@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlens.llm import decontamination, fingerprints, mixing, toxicity
+from deliverlens.llm.near_duplicates import group_near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +61,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document, the size of the group, and the one to keep."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return group_near_duplicates(docs).select("doc_id", "group_id", "group_size", "keep")
