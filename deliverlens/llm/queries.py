@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlens.llm import decontamination, fingerprints, mixing, toxicity
+from deliverlens.llm import decontamination, fingerprints, mixing, secret_scan, toxicity
 from deliverlens.llm.near_duplicates import group_near_duplicates
 
 
@@ -67,3 +67,15 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, the size of the group, and the one to keep."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return group_near_duplicates(docs).select("doc_id", "group_id", "group_size", "keep")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many each rule finds, and where all of them are."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scanned = secret_scan.scan(docs, secret_scan.train(docs))
+    by_rules = F.filter("findings", lambda f: f["kind"] != secret_scan.NETWORK)
+    return scanned.select(
+        "doc_id", *[secret_scan.count_kind(kind).alias(f"n_{kind}") for kind in
+                    ("assign", "access", "hex")],
+        F.sha2(secret_scan.as_text(by_rules).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.as_text(F.col("findings")).alias("spans"))
