@@ -6,8 +6,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverlens.llm import decontamination, fingerprints, mixing, secret_scan, toxicity
+from deliverlens.llm import (
+    decontamination,
+    fingerprints,
+    mixing,
+    secret_scan,
+    toxicity,
+    url_filter,
+    warc,
+)
 from deliverlens.llm.near_duplicates import group_near_duplicates
+from deliverlens.session import fresh_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +88,31 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
                     ("assign", "access", "hex")],
         F.sha2(secret_scan.as_text(by_rules).cast("binary"), 256).alias("base_sha256"),
         secret_scan.as_text(F.col("findings")).alias("spans"))
+
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the rule that decides it."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page after a round trip through WARC archives, with its payload digest and, for repeated
+    payloads, the page that holds the payload."""
+    shared = fresh_dir(spark, "warc")
+    warc.write_archives(_table(spark, folder, "pages").select("page_id", "html"),
+                        f"{shared}/archives", f"{shared}/shared")
+    records = warc.read_archives(spark, f"{shared}/archives", with_payload=False).where("gap is null")
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", page("refers_to").alias("refers_to"))
