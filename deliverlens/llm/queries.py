@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from deliverlens.llm import (
     decontamination,
     fingerprints,
+    language_id,
+    licenses,
     mixing,
     secret_scan,
     toxicity,
@@ -116,3 +118,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", page("refers_to").alias("refers_to"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document grants, with the licence sentences found in it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs).select("doc_id", "licenses", "sentences", "unmatched")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by models that never see the held-out third of the ids."""
+    docs = _table(spark, folder, "documents")
+    held_out = _id_remainder("doc_id", 3) == 1
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits", "accepted")
