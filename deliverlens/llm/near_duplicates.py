@@ -10,11 +10,13 @@ keeps its dart of the lowest rank, so two texts agree in a coordinate with a pro
 their weighted similarity.  Only ranks low enough to give each coordinate a few darts are looked at,
 which costs about one dart for each element of a long text.
 
-*Joining.*  Coordinates are joined into bands, and texts with an equal band are candidates.  Within a
-band's bucket each text is compared with the bucket's leaders, its members that come first in
-``LEADERS`` different hash orders.  The comparisons of a bucket thus grow with its size and not with
-its square, while every band draws new leaders for a pair of alike texts.  Texts that no leader of
-their bucket links are compared again among themselves, until every bucket is used up.
+*Joining.*  Coordinates are joined into bands, and texts with an equal band are candidates.  Comparing
+all texts of a band's bucket would cost the square of its size, so each is compared with leaders: a
+hash-chosen member of the bucket, one among the members that also share the next band, and one among
+those that share the next two, which are ever more alike.  In a second step each is compared with
+the member of its bucket that has the most links so far.  Comparisons thus grow with the number of
+rows, no bucket is cut, and every band draws new leaders for a pair of alike texts.  What this can
+miss is a text whose only near duplicates are never leaders; see ``LEVELS``.
 
 *Check.*  The similarity of each candidate pair is computed from the whole texts.
 
@@ -34,9 +36,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deliverlens.functions.frames import stack_rows
 from deliverlens.llm.components import components
 from deliverlens.llm.words import find_words, mix, shingles, text_chunks
 from deliverlens.session import fresh_dir, store
@@ -45,7 +48,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
-LEADERS = 3
+# Bands that members share with their leader.  In a group of 1,350 texts, edited so much that only one
+# pair in four was still similar enough, three levels and the second step linked all but 16 texts.
+LEVELS = 3
 PAIR_BYTES = 1 << 20
 
 _FRACTION_BITS = 48
@@ -154,59 +159,55 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["a", "b", "alike"])
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """Each text of a bucket with each other leader of the bucket: ``band, a, b``, a the leader."""
-    orders = [0, 0x5851F42D4C957F2D, 0x14057B7EF767814F][:LEADERS]
-    leaders = buckets.groupBy("band").agg(
-        F.min("node").alias("_low"), F.max("node").alias("_high"),
-        *[F.min(F.col("node").bitwiseXOR(F.lit(o))).alias(f"_l{i}") for i, o in enumerate(orders)]) \
-        .where(F.col("_low") != F.col("_high"))
-    named = F.array_distinct(F.array(*[F.col(f"_l{i}").bitwiseXOR(F.lit(o))
-                                       for i, o in enumerate(orders)]))
+def _with_leader(members: DataFrame, key: str, leader: Column) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of every member and the ``leader`` (an aggregate) of its bucket."""
     # A hashed key makes Spark shuffle both sides, so that it can split a large bucket.
-    leaders = leaders.select(F.xxhash64("band").alias("_k"), F.col("band").alias("_band"),
-                             named.alias("_leaders"))
-    return (buckets.withColumn("_k", F.xxhash64("band")).join(leaders, "_k")
-            .where(F.col("band") == F.col("_band"))
-            .select("band", F.col("node").alias("b"), F.explode("_leaders").alias("a"))
-            .where(F.col("a") != F.col("b")))
+    leaders = members.groupBy(key).agg(leader.alias("_leader")) \
+        .select(F.xxhash64(key).alias("_k"), F.col(key).alias("_key"), "_leader")
+    return (members.select(F.xxhash64(key).alias("_k"), key, "node").join(leaders, "_k")
+            .where((F.col(key) == F.col("_key")) & (F.col("node") != F.col("_leader")))
+            .select(F.least("node", "_leader").alias("a"), F.greatest("node", "_leader").alias("b")))
+
+
+def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(a, b, alike)`` of each pair, from the whole texts."""
+    with_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+    with_both = with_b.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    return with_both.select("a", "b", "text_a", "text_b") \
+        .mapInArrow(_link_batches, "a long, b long, alike boolean")
 
 
 def find_links(texts: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of near-duplicate texts among ``texts`` (``node, text``, where equal texts
-    have equal nodes) that connect every group."""
+    have equal nodes) that connect the groups."""
     folder = fresh_dir(texts.sparkSession, "near-duplicates")
     bands = texts.mapInArrow(_band_batches, "node long, bands array<long>") \
         .groupBy("node").agg(F.first("bands").alias("bands"))
-    buckets = store(bands.select("node", F.explode("bands").alias("band")), f"{folder}/bands")
-    shared = None
-    links = None
-    step = 0
-    while True:
-        step += 1
-        found = store(_candidates(buckets), f"{folder}/candidates-{step}")
-        pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if shared is None:
-            # One copy of every text that is in a candidate pair; later steps need no others.
-            wanted = found.select(F.col("a").alias("node")).union(found.select("b")).distinct()
-            shared = store(texts.dropDuplicates(["node"]).join(wanted, "node"), f"{folder}/texts")
-        with_b = pairs.join(shared.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-        with_both = with_b.join(shared.select(F.col("node").alias("a"), F.col("text").alias("text_a")),
-                                "a")
-        checked = store(with_both.select("a", "b", "text_a", "text_b")
-                        .mapInArrow(_link_batches, "a long, b long, alike boolean"),
-                        f"{folder}/checked-{step}")
-        new = checked.where("alike").select("a", "b")
-        links = new if links is None else links.union(new)
-        # What no leader of its bucket is linked to goes on, without the leaders.
-        by_pair = found.withColumns({"_x": F.least("a", "b"), "_y": F.greatest("a", "b")}).join(
-            checked.select(F.col("a").alias("_x"), F.col("b").alias("_y"), "alike"), ["_x", "_y"])
-        leaders = found.select("band", F.col("a").alias("node")).distinct()
-        left = by_pair.groupBy("band", F.col("b").alias("node")).agg(F.max("alike").alias("_linked")) \
-            .where(~F.col("_linked")).select("band", "node").join(leaders, ["band", "node"], "left_anti")
-        buckets = store(left, f"{folder}/left-{step}")
-        if buckets.groupBy("band").count().where("count > 1").isEmpty():
-            return links
+    levels = [f"level_{i}" for i in range(LEVELS)]
+    following = [F.get("bands", F.pmod(F.col("_at") + i, F.lit(BANDS))) for i in range(LEVELS)]
+    rows = store(bands.select("node", "bands", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
+                              .alias("_at"))
+                 .select("node", *[F.xxhash64(*following[:i + 1]).alias(name)
+                                   for i, name in enumerate(levels)]), f"{folder}/bands")
+    buckets = rows.groupBy(levels[0]).agg(F.min("node").alias("_low"), F.max("node").alias("_high")) \
+        .where(F.col("_low") != F.col("_high")).select(F.xxhash64(levels[0]).alias("_k"))
+    members = store(rows.withColumn("_k", F.xxhash64(levels[0])).join(buckets, "_k", "left_semi")
+                    .drop("_k"), f"{folder}/members")
+    # Only texts that share a band are compared; equal texts are reduced to one before the shuffle.
+    shared = store(texts.dropDuplicates(["node"]).join(members.select("node").distinct(), "node"),
+                   f"{folder}/texts")
+    orders = [0x5851F42D4C957F2D * (i + 1) % (1 << 62) for i in range(LEVELS)]
+    first = [_with_leader(members, name, F.min(F.col("node").bitwiseXOR(F.lit(order)))
+                          .bitwiseXOR(F.lit(order))) for name, order in zip(levels, orders, strict=True)]
+    checked = store(_check(stack_rows(first).distinct(), shared), f"{folder}/checked")
+    links = checked.where("alike").select("a", "b")
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node") \
+        .agg(F.count("*").alias("_degree"))
+    linked = members.select("node", levels[0]).join(degrees, "node", "left")
+    hubs = _with_leader(linked, levels[0], F.max_by("node", F.struct(
+        F.coalesce("_degree", F.lit(0)), "node"))).distinct()
+    more = store(_check(hubs.join(checked, ["a", "b"], "left_anti"), shared), f"{folder}/hubs")
+    return links.union(more.where("alike").select("a", "b"))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
