@@ -16,6 +16,10 @@ LOW_REVIEW_MAX = 2
 # An on-time delivery taking longer than this many days is slow.
 SLOW_DELIVERY_DAYS = 15
 
+# Options of to_json that keep microseconds; by default it cuts timestamps to milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

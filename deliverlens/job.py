@@ -69,16 +69,20 @@ def run_manifest(spark: SparkSession, tables: SourceTables, raw_dir: str, output
 
 
 def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: int | None = None,
-            forest: ForestSettings = ForestSettings(), work_dir: str | None = None) -> DataFrame:
+            forest: ForestSettings = ForestSettings(), work_dir: str | None = None,
+            fmt: str = "parquet") -> DataFrame:
     """Run the whole job and return the manifest row.
 
-    A missing source table fails before anything is written.  With ``sample_orders`` the job
+    ``fmt`` is the format of the source tables, parquet or csv.  A missing source table fails before anything is written.  With ``sample_orders`` the job
     runs on the earliest orders and everything they reference, sampled before any mart is built.
     """
     if sample_orders is not None and sample_orders < 1:
         raise ValueError(f"sample size must be at least 1, got {sample_orders}")
-    tables = read_tables(spark, raw_dir)
     work = work_dir or fresh_dir(spark, "job")
+    tables = read_tables(spark, raw_dir, fmt)
+    if fmt == "csv" and sample_orders is None:
+        # Text is parsed once; everything below reads the typed copy.
+        tables = write_tables(spark, tables, f"{work}/typed")
     if sample_orders is not None:
         tables = write_tables(spark, referential_sample(tables, sample_orders), f"{work}/sample")
 
@@ -140,9 +144,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("raw_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--sample-orders", type=int, default=None)
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
-    run_job(spark, args.raw_dir, args.output_dir, args.sample_orders).show(truncate=False)
+    run_job(spark, args.raw_dir, args.output_dir, args.sample_orders, fmt=args.format).show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -187,5 +187,9 @@ def balanced_weights(train: DataFrame) -> DataFrame:
 
 
 def with_weights(train: DataFrame, weights: DataFrame) -> DataFrame:
-    """Attach each row's class weight (a join with the one-row-per-label weights table)."""
-    return train.join(weights.select("label", "weight"), "label", "left")
+    """Attach each row's class weight.  There is one weight per label, so they become an expression
+    and the rows are not shuffled on their label."""
+    weight = F.lit(None).cast("double")
+    for row in weights.collect():
+        weight = F.when(F.col("label") == row["label"], F.lit(row["weight"])).otherwise(weight)
+    return train.withColumn("weight", weight)

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deliverlens.functions.columns import EXACT_TIMES
 from deliverlens.plans.marts import items_enriched, order_mart
+from deliverlens.session import fresh_dir, store
 from deliverlens.sources.tables import SourceTables
 
 FINGERPRINT = "_fingerprint"
@@ -24,7 +26,7 @@ MERGED_COLUMNS = ["order_id", "order_status", "items_count", "item_revenue", "pa
 
 def _row_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     cols = [c for c in df.columns if c not in exclude]
-    return F.xxhash64(F.to_json(F.struct(*cols))).cast("decimal(20,0)")
+    return F.xxhash64(F.to_json(F.struct(*cols), EXACT_TIMES)).cast("decimal(20,0)")
 
 
 def _child_hash(df: DataFrame, name: str) -> DataFrame:
@@ -68,9 +70,12 @@ def merge_into(spark: SparkSession, stored: DataFrame, tables: SourceTables,
 
     Orders missing from ``tables`` stay as stored; an order is never deleted.
     """
-    current = fingerprints(tables)
-    changed = current.join(stored.select("order_id", FINGERPRINT),
-                           ["order_id", FINGERPRINT], "left_anti").select("order_id")
+    # Both are used several times below, so they are computed once and stored.
+    work = fresh_dir(spark, "merge")
+    current = store(fingerprints(tables), f"{work}/fingerprints")
+    changed = store(current.join(stored.select("order_id", FINGERPRINT),
+                                 ["order_id", FINGERPRINT], "left_anti").select("order_id"),
+                    f"{work}/changed")
     affected = tables.with_tables(
         market_orders=tables.market_orders.join(changed, "order_id", "left_semi"),
         order_items=tables.order_items.join(changed, "order_id", "left_semi"),

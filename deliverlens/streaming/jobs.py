@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlens.functions.columns import (
+    EXACT_TIMES,
     SECONDS_PER_DAY,
     cents,
     from_cents,
     round_half_even,
 )
-from deliverlens.sources.sinks import committed_subfolders
+from deliverlens.sources.sinks import committed_subfolders, committed_writes
 from deliverlens.sources.tables import SCHEMAS
 
 BATCH = "batch"
@@ -38,13 +39,15 @@ SNAPSHOTS = "snapshots"
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>.parquet`` unless ``pattern`` says otherwise) in
-    ``source_dir``, typed by the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option(
-        "pathGlobFilter", pattern or f"{table}.parquet")
+    """Stream ``table`` from ``source_dir``, typed by the table's declared schema.
+
+    The table is ``<table>.parquet``, one file or a folder of part files, unless ``pattern`` names
+    other files.  The path is always given as a pattern: the file source then accepts both forms.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern or f'{table}.parque[t]'}")
 
 
 def _log_writer(sink: str):
@@ -55,10 +58,13 @@ def _log_writer(sink: str):
 
 
 def _log(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The rows of a job's sink, taking one committed attempt per micro-batch."""
-    log = spark.read.parquet(f"{work_dir}/sink")
-    first = log.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    return log.join(first, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+    """The rows of a job's sink, taking one committed attempt per micro-batch.  An attempt that was
+    cut off while its files were moved has no success marker and is skipped."""
+    sink = f"{work_dir}/sink"
+    first: dict[str, str] = {}
+    for batch, attempt in sorted(committed_writes(spark, sink, f"{BATCH}=*/{ATTEMPT}=*")):
+        first.setdefault(batch, f"{sink}/{batch}/{attempt}")
+    return spark.read.option("basePath", sink).parquet(*first.values()).drop(ATTEMPT)
 
 
 def _run(updates: DataFrame, work_dir: str, mode: str) -> None:
@@ -195,7 +201,7 @@ def streaming_daily_delivery_kpis(spark: SparkSession, source_dir: str, work_dir
 def row_key(columns: Sequence[str]) -> Column:
     """A 256-bit digest of a whole row (null fields are left out of the JSON, so a null and a
     value never collide); deduplication state then holds 32 bytes per distinct row."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    return F.sha2(F.to_json(F.struct(*columns), EXACT_TIMES), 256)
 
 
 def streaming_review_dedup(spark: SparkSession, source_dir: str, work_dir: str,

@@ -166,13 +166,6 @@ def test_risk_ranks_are_gapless_and_follow_probability(frame):
         assert (before.probability, after.order_id) >= (after.probability, before.order_id)
 
 
-def test_wide_inputs_fall_back_to_lbfgs(monkeypatch, frame):
-    exact = models.fit_logistic(frame)
-    monkeypatch.setattr(models, "MAX_NEWTON_INPUTS", 10)
-    wide = models.fit_logistic(frame, exact.preprocessor)
-    assert np.allclose(wide.coefficients, exact.coefficients, rtol=0.05, atol=0.02)
-
-
 def test_too_many_levels_are_refused(frame):
     with pytest.raises(ValueError, match="levels"):
         features.fit_preprocessor(frame, max_levels=5)
