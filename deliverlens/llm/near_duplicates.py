@@ -52,6 +52,9 @@ BAND_ROWS = 4
 # pair in four was still similar enough, three levels and the second step linked all but 16 texts.
 LEVELS = 3
 PAIR_BYTES = 1 << 20
+# Short texts look at many more darts than they have shingles, so signatures are made for this many
+# texts at a time, whatever their length.
+SETS_AT_ONCE = 256
 
 _FRACTION_BITS = 48
 _NO_DART = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -111,8 +114,13 @@ def _band_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for chunk in text_chunks(batch.column("text")):
             owner, element = shingles(find_words(chunk), SHINGLE_WORDS)
-            keys = band_keys(dart_signatures(owner, element, np.ones(len(owner)), len(chunk),
-                                             BANDS * BAND_ROWS))
+            keys = np.zeros((len(chunk), BANDS), np.int64)
+            for first in range(0, len(chunk), SETS_AT_ONCE):
+                sets = min(SETS_AT_ONCE, len(chunk) - first)
+                own = slice(*np.searchsorted(owner, (first, first + sets)))
+                keys[first:first + sets] = band_keys(dart_signatures(
+                    owner[own] - first, element[own], np.ones(own.stop - own.start), sets,
+                    BANDS * BAND_ROWS))
             has = np.bincount(owner, minlength=len(chunk)) > 0
             nodes = batch.column("node").slice(chunk.first, len(chunk)).filter(pa.array(has))
             lists = pa.ListArray.from_arrays(

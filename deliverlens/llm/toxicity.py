@@ -94,7 +94,7 @@ def fit_rows(texts: pd.Series, labels: np.ndarray, settings: Settings) -> Model:
         text, bucket = (np.concatenate(x) for x in zip(*features(chunk, find_words(chunk))))
         pairs = np.unique((text.astype(np.uint64) << np.uint64(BUCKET_BITS)) | bucket)
         ends = np.searchsorted(pairs >> np.uint64(BUCKET_BITS), np.arange(1, len(chunk)))
-        rows += np.split((pairs & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64), ends)
+        rows += np.split((pairs & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int32), ends)
     a, b, l1, l2 = settings.alpha, settings.beta, settings.l1, settings.l2
     z, n = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     intercept, seen = 0.0, 0.0

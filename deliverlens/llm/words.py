@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
