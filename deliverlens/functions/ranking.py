@@ -107,47 +107,41 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: S
     Returns one row per group and probability: ``groups..., prob, <value>``.  Null values are
     ignored; a group with no values is absent.
     """
-    if not groups:
-        whole = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs,
-                                  bucket_width)
-        return whole.drop("_all")
     groups = list(groups)
-    values = df.where(F.col(value).isNotNull()).select(*groups, value)
-    counts = prefix_sums(values, groups, value, {"_n": F.count(F.lit(1))}, bucket_width)
-    # Group sizes from the distinct-value counts: the same exchanges as ``counts``, so the input
-    # is not read again for them.
-    totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_m"))
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    # For each group the (small) list of ranks that the requested percentiles touch.
-    targets = totals.select(
-        *groups, "_m",
-        F.transform(prob_array, lambda p: F.struct(
-            p.alias("prob"),
-            (p * (F.col("_m") - 1)).alias("pos"),
-        )).alias("_targets"),
-    ).select(
-        *groups, "_m", "_targets",
-        F.array_distinct(F.flatten(F.transform(
-            "_targets", lambda t: F.array(F.floor(t["pos"]), F.ceil(t["pos"]))
-        ))).alias("_ranks"),
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value) \
+        .agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn(BUCKET, F.floor(F.col(value) / F.lit(bucket_width)))
+    # From the bucket totals: the few buckets that hold a wanted rank, and those ranks.
+    group = Window.partitionBy(*groups)
+    before = Window.unboundedPreceding, -1
+    positions = [F.lit(float(p)) * (F.col("_m") - 1) for p in probs]
+    wanted = F.array_distinct(F.array(*[f(p) for p in positions for f in (F.floor, F.ceil)]))
+    targets = (
+        counts.groupBy(*groups, BUCKET).agg(F.sum("_n").alias("_t"))
+        .select(*groups, BUCKET, "_t", F.sum("_t").over(group).alias("_m"), F.coalesce(
+            F.sum("_t").over(group.orderBy(BUCKET).rowsBetween(*before)), F.lit(0)).alias("_offset"))
+        .withColumn("_ranks", F.filter(wanted, lambda r: (r >= F.col("_offset"))
+                                       & (r < F.col("_offset") + F.col("_t"))))
+        .where(F.size("_ranks") > 0).drop("_t")
     )
+    inside = Window.partitionBy(*groups, BUCKET).orderBy(value).rowsBetween(*before)
     located = (
-        join_null_safe(counts, targets.select(*groups, "_ranks"), groups)
-        .select(*groups, value, F.explode(F.filter(
-            "_ranks", lambda r: (r >= F.col("_n_before")) & (r < F.col("_n_before") + F.col("_n"))
-        )).alias("_rank"))
-    )
-    picks = targets.select(*groups, F.explode("_targets").alias("t")).select(
-        *groups, F.col("t.prob").alias("prob"), F.col("t.pos").alias("pos"),
-        F.floor("t.pos").alias("_lo"), F.ceil("t.pos").alias("_hi"),
-    )
-    lo = located.select(*groups, F.col("_rank").alias("_lo"), F.col(value).alias("_vlo"))
-    hi = located.select(*groups, F.col("_rank").alias("_hi"), F.col(value).alias("_vhi"))
-    return (
-        join_null_safe(join_null_safe(picks, lo, [*groups, "_lo"]), hi, [*groups, "_hi"])
-        .select(*groups, "prob", (F.col("_vlo") + (F.col("pos") - F.col("_lo"))
-                                  * (F.col("_vhi") - F.col("_vlo"))).alias(value))
+        join_null_safe(counts, targets, [*groups, BUCKET])
+        .withColumn("_first", F.col("_offset") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        .select(*groups, "_m", value, F.explode(F.filter("_ranks", lambda r: (
+            r >= F.col("_first")) & (r < F.col("_first") + F.col("_n")))).alias("_rank"))
     )
+    # At most two ranks for each group and probability are left.
+    picked = located.groupBy(*groups).agg(
+        F.max("_m").alias("_m"),
+        F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("_at"),
+    ).where(F.col("_m").isNotNull())
+    placed = picked.select(*groups, "_m", "_at", F.explode(
+        F.array(*[F.lit(float(p)) for p in probs])).alias("prob")) \
+        .withColumn("_pos", F.col("prob") * (F.col("_m") - 1))
+    low, high = (F.try_element_at("_at", f("_pos")) for f in (F.floor, F.ceil))
+    return placed.select(
+        *groups, "prob", (low + (F.col("_pos") - F.floor("_pos")) * (high - low)).alias(value))
 
 
 def exact_roc_auc(scores: DataFrame, groups: Sequence[str] = ("model",), score: str = "probability",

@@ -61,3 +61,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     problems = mismatches(results[0], results[1])
     assert not problems, "\n".join(problems)
+
+
+def test_summary_has_no_cross_join(spark, data_dir):
+    text = plan_text(entrypoints.executive_summary(spark, f"{data_dir}/sf0.01"))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
