@@ -267,9 +267,12 @@ def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, models.fit_logistic(_stored_frame(spark, source_dir)))
 
 
-def score_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both models fitted on the training rows; every test row's class and probability per model."""
-    return models.score_holdout(_frame(spark, source_dir)).scores
+def score_holdout(spark: SparkSession, source_dir: str, holdout_dir: str | None = None) -> DataFrame:
+    """Both models fitted on the training rows; every test row's class and probability per model.
+
+    With ``holdout_dir`` the models, split and scores are stored there for the functions below.
+    """
+    return models.score_holdout(_stored_frame(spark, source_dir), folder=holdout_dir).scores
 
 
 def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,20 +283,32 @@ def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.fit_forest(train).score(test)
 
 
-def permutation_importance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accuracy lost when each raw feature is shuffled, for the model with the best ROC area."""
-    holdout = models.score_holdout(_frame(spark, source_dir))
+def permutation_importance(spark: SparkSession, source_dir: str,
+                           holdout_dir: str | None = None) -> DataFrame:
+    """Accuracy lost when each raw feature is shuffled, for the model with the best ROC area.
+
+    Uses the models and test rows that ``score_holdout`` stored in ``holdout_dir``; without one
+    the models are trained first.
+    """
+    holdout = models.load_holdout(spark, holdout_dir) if holdout_dir else \
+        models.score_holdout(_stored_frame(spark, source_dir))
     return evaluation.importance_of_best(holdout)
 
 
-def low_review_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every model-frame order scored by the forest and ranked by low-review risk (stored)."""
+def low_review_risk_scoring(spark: SparkSession, source_dir: str,
+                            holdout_dir: str | None = None) -> DataFrame:
+    """Every model-frame order scored by the forest and ranked by low-review risk (stored).
+
+    Uses the forest that ``score_holdout`` stored in ``holdout_dir``; without one it is trained
+    first.
+    """
     frame = _stored_frame(spark, source_dir)
-    holdout_split = models.stored_split(frame)
-    forest = models.fit_forest(holdout_split.where(F.col("split") == "train").drop("split"))
-    path = fresh_dir(spark, "low_review_risk_scores")
-    models.risk_scores(frame, forest).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    if holdout_dir:
+        forest = models.load_holdout(spark, holdout_dir).models[models.FOREST]
+    else:
+        parts = models.stored_split(frame)
+        forest = models.fit_forest(parts.where(F.col("split") == "train").drop("split"))
+    return store(models.risk_scores(frame, forest), fresh_dir(spark, "low_review_risk_scores"))
 
 
 # --- data quality ---------------------------------------------------------------------------

@@ -73,8 +73,10 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
             fmt: str = "parquet") -> DataFrame:
     """Run the whole job and return the manifest row.
 
-    ``fmt`` is the format of the source tables, parquet or csv.  A missing source table fails before anything is written.  With ``sample_orders`` the job
-    runs on the earliest orders and everything they reference, sampled before any mart is built.
+    ``fmt`` is the format of the source tables, parquet or csv.  A missing source table fails before
+    anything is written.  With ``sample_orders`` the job runs on the earliest orders and everything
+    they reference, sampled before any mart is built.  The fitted models stay in
+    ``<work_dir>/holdout``, from where ``load_holdout`` reads them.
     """
     if sample_orders is not None and sample_orders < 1:
         raise ValueError(f"sample size must be at least 1, got {sample_orders}")
@@ -102,8 +104,8 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
         write_csv_report(spark, df, output_dir, name)
 
     frame = store(features.model_frame(mart), f"{work}/model_frame")
-    holdout = score_holdout(frame, forest)
-    scores = store(holdout.scores, f"{work}/scores")
+    holdout = score_holdout(frame, forest, folder=f"{work}/holdout")
+    scores = holdout.scores
     metrics = evaluation.model_metrics(scores)
     chosen = evaluation.best_model(metrics).first()["model"]
     fitted = holdout.models[chosen]

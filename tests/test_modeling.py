@@ -91,6 +91,16 @@ def test_forest_beats_chance_on_the_holdout(frame):
     assert 0.0 <= bounds[0] and bounds[1] <= 1.0
 
 
+def test_saved_models_score_as_before(spark, frame, tmp_path):
+    settings = models.ForestSettings(trees=5)
+    fitted = models.score_holdout(frame, settings, folder=f"{tmp_path}/holdout")
+    loaded = models.load_holdout(spark, f"{tmp_path}/holdout")
+    assert sorted(loaded.scores.collect()) == sorted(fitted.scores.collect())
+    for name in models.MODEL_NAMES:
+        want = fitted.scores.where(F.col("model") == name).drop("model")
+        assert sorted(loaded.models[name].score(loaded.test).collect()) == sorted(want.collect())
+
+
 def _scores(spark, rows):
     return spark.createDataFrame(
         [(m, f"o{i}", lab, p, int(p > 0.5)) for i, (m, lab, p) in enumerate(rows)],
