@@ -14,9 +14,9 @@ which costs about one dart for each element of a long text.
 all texts of a band's bucket would cost the square of its size, so each is compared with leaders: a
 hash-chosen member of the bucket, one among the members that also share the next band, and one among
 those that share the next two, which are ever more alike.  In a second step each is compared with
-the member of its bucket that has the most links so far.  Comparisons thus grow with the number of
-rows, no bucket is cut, and every band draws new leaders for a pair of alike texts.  What this can
-miss is a text whose only near duplicates are never leaders; see ``LEVELS``.
+the member of its bucket that has the most links so far.  Then texts left outside the largest group
+of a bucket are compared with newly drawn members, round after round, until a round joins no more
+groups.  Comparisons thus grow with the number of rows, and no bucket is cut.
 
 *Check.*  The similarity of each candidate pair is computed from the whole texts.
 
@@ -48,9 +48,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 4
-# Bands that members share with their leader.  In a group of 1,350 texts, edited so much that only one
-# pair in four was still similar enough, three levels and the second step linked all but 16 texts.
+# Bands that members share with their leader.
 LEVELS = 3
+# Members of a bucket's largest group, and of the whole bucket, that a text outside that group meets in
+# each round.
+PARTNERS = 2
+# They are compared if they share this many bands.  Of pairs with the least similarity, one in 2,000
+# shares fewer, and it can still be linked by the earlier steps or through other texts.
+LEAST_BANDS = 3
 PAIR_BYTES = 1 << 20
 # Short texts look at many more darts than they have shingles, so signatures are made for this many
 # texts at a time, whatever their length.
@@ -185,9 +190,34 @@ def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .mapInArrow(_link_batches, "a long, b long, alike boolean")
 
 
-def find_links(texts: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of near-duplicate texts among ``texts`` (``node, text``, where equal texts
-    have equal nodes) that connect the groups."""
+def _pairs_across(placed: DataFrame, number: int) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, for round ``number`` over ``placed`` (``bucket, node, root``): every
+    text outside the largest group of its bucket, with hash-chosen members of that group and of the
+    whole bucket."""
+    # A minimum over ids scrambled by a hash of the bucket draws a member; the same hash restores its id.
+    orders = [F.xxhash64(F.lit(number * PARTNERS + i), "bucket") for i in range(PARTNERS)]
+    names = [f"_{i}" for i in range(PARTNERS)]
+    groups = placed.groupBy("bucket", "root").agg(
+        F.count("*").alias("_rows"),
+        *[F.min(F.col("node").bitwiseXOR(order)).alias(name) for name, order in zip(names, orders)])
+    mixed = groups.groupBy("bucket").agg(
+        F.max_by(F.struct("root", *names), F.struct("_rows", "root")).alias("_main"),
+        F.count("*").alias("_groups"), *[F.min(name).alias(name) for name in names]) \
+        .where("_groups > 1")
+    drawn = [column.bitwiseXOR(order) for name, order in zip(names, orders)
+             for column in (F.col(f"_main.{name}"), F.col(name))]
+    partners = mixed.select(F.xxhash64("bucket").alias("_k"), F.col("bucket").alias("_bucket"),
+                            F.col("_main.root").alias("_root"), F.array_distinct(F.array(*drawn)).alias("_with"))
+    return (placed.withColumn("_k", F.xxhash64("bucket")).join(partners, "_k")
+            .where((F.col("bucket") == F.col("_bucket")) & (F.col("root") != F.col("_root")))
+            .select("node", F.explode("_with").alias("_other")).where("node != _other")
+            .select(F.least("node", "_other").alias("a"), F.greatest("node", "_other").alias("b"))
+            .distinct())
+
+
+def find_groups(texts: DataFrame) -> DataFrame:
+    """``(node, root)`` of every text among ``texts`` (``node, text``, where equal texts have equal
+    nodes) that has near duplicates and is not the smallest node of its group, which is the root."""
     folder = fresh_dir(texts.sparkSession, "near-duplicates")
     bands = texts.mapInArrow(_band_batches, "node long, bands array<long>") \
         .groupBy("node").agg(F.first("bands").alias("bands"))
@@ -215,7 +245,24 @@ def find_links(texts: DataFrame) -> DataFrame:
     hubs = _with_leader(linked, levels[0], F.max_by("node", F.struct(
         F.coalesce("_degree", F.lit(0)), "node"))).distinct()
     more = store(_check(hubs.join(checked, ["a", "b"], "left_anti"), shared), f"{folder}/hubs")
-    return links.union(more.where("alike").select("a", "b"))
+    roots = components(links.union(more.where("alike").select("a", "b")))
+    buckets = store(members.groupBy("node").agg(F.collect_set(levels[0]).alias("buckets")),
+                    f"{folder}/buckets")
+    buckets_of = lambda side: buckets.select(F.col("node").alias(side), F.col("buckets").alias(f"of_{side}"))
+    seen, number = [checked, more], 0
+    while True:
+        placed = members.select(F.col(levels[0]).alias("bucket"), "node").join(roots, "node", "left") \
+            .withColumn("root", F.coalesce("root", "node"))
+        pairs = _pairs_across(placed, number).join(
+            stack_rows([pairs.select("a", "b") for pairs in seen]), ["a", "b"], "left_anti")
+        pairs = pairs.join(buckets_of("a"), "a").join(buckets_of("b"), "b") \
+            .where(F.size(F.array_intersect("of_a", "of_b")) >= LEAST_BANDS).select("a", "b")
+        seen.append(store(_check(pairs, shared), f"{folder}/across-{number}"))
+        joined = seen[-1].where("alike").select("a", "b")
+        if joined.isEmpty():
+            return roots
+        roots = components(joined.union(roots.select("node", "root")))
+        number += 1
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,7 +273,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .withColumn("node", F.xxhash64("text"))
-    roots = components(find_links(texts.select("node", "text")))
+    roots = find_groups(texts.select("node", "text"))
     folder = fresh_dir(docs.sparkSession, "groups")
     rows = texts.select(id_col, "node")
     rooted = store(rows.join(roots, "node", "left")
