@@ -14,9 +14,9 @@ which costs about one dart for each element of a long text.
 all texts of a band's bucket would cost the square of its size, so each is compared with leaders: a
 hash-chosen member of the bucket, one among the members that also share the next band, and one among
 those that share the next two, which are ever more alike.  In a second step each is compared with
-the member of its bucket that has the most links so far.  Then texts left outside the largest group
-of a bucket are compared with newly drawn members, round after round, until a round joins no more
-groups.  Comparisons thus grow with the number of rows, and no bucket is cut.
+the member of its bucket that has the most links so far.  These steps make a few comparisons per row
+and find most groups.  Where a bucket still holds several groups, a join on the rarest shingles of its
+texts finds every pair of near duplicates between them, and no bucket is cut.
 
 *Check.*  The similarity of each candidate pair is computed from the whole texts.
 
@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from deliverlens.functions.frames import stack_rows
 from deliverlens.llm.components import components
-from deliverlens.llm.words import find_words, mix, shingles, text_chunks
+from deliverlens.llm.words import Texts, find_words, mix, shingles, text_chunks
 from deliverlens.session import fresh_dir, store
 
 SHINGLE_WORDS = 5
@@ -50,17 +50,14 @@ BANDS = 24
 BAND_ROWS = 4
 # Bands that members share with their leader.
 LEVELS = 3
-# Members of a bucket's largest group, and of the whole bucket, that a text outside that group meets in
-# each round.
-PARTNERS = 2
-# They are compared if they share this many bands.  Of pairs with the least similarity, one in 2,000
-# shares fewer, and it can still be linked by the earlier steps or through other texts.
-LEAST_BANDS = 3
+# Shingles are ordered by how many fall into their slot, a stand-in for how common they are.
+SLOTS = 1 << 20
 PAIR_BYTES = 1 << 20
 # Short texts look at many more darts than they have shingles, so signatures are made for this many
 # texts at a time, whatever their length.
 SETS_AT_ONCE = 256
 
+_SLOT_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
 _FRACTION_BITS = 48
 _NO_DART = np.uint64(0xFFFFFFFFFFFFFFFF)
 # Chance of at most 0, 1, 2, ... darts in a unit cell: a Poisson distribution with mean 1.
@@ -190,29 +187,73 @@ def _check(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .mapInArrow(_link_batches, "a long, b long, alike boolean")
 
 
-def _pairs_across(placed: DataFrame, number: int) -> DataFrame:
-    """Pairs ``(a, b)``, ``a < b``, for round ``number`` over ``placed`` (``bucket, node, root``): every
-    text outside the largest group of its bucket, with hash-chosen members of that group and of the
-    whole bucket."""
-    # A minimum over ids scrambled by a hash of the bucket draws a member; the same hash restores its id.
-    orders = [F.xxhash64(F.lit(number * PARTNERS + i), "bucket") for i in range(PARTNERS)]
-    names = [f"_{i}" for i in range(PARTNERS)]
-    groups = placed.groupBy("bucket", "root").agg(
-        F.count("*").alias("_rows"),
-        *[F.min(F.col("node").bitwiseXOR(order)).alias(name) for name, order in zip(names, orders)])
-    mixed = groups.groupBy("bucket").agg(
-        F.max_by(F.struct("root", *names), F.struct("_rows", "root")).alias("_main"),
-        F.count("*").alias("_groups"), *[F.min(name).alias(name) for name in names]) \
-        .where("_groups > 1")
-    drawn = [column.bitwiseXOR(order) for name, order in zip(names, orders)
-             for column in (F.col(f"_main.{name}"), F.col(name))]
-    partners = mixed.select(F.xxhash64("bucket").alias("_k"), F.col("bucket").alias("_bucket"),
-                            F.col("_main.root").alias("_root"), F.array_distinct(F.array(*drawn)).alias("_with"))
-    return (placed.withColumn("_k", F.xxhash64("bucket")).join(partners, "_k")
-            .where((F.col("bucket") == F.col("_bucket")) & (F.col("root") != F.col("_root")))
-            .select("node", F.explode("_with").alias("_other")).where("node != _other")
-            .select(F.least("node", "_other").alias("a"), F.greatest("node", "_other").alias("b"))
-            .distinct())
+def _ordered_shingles(texts: Texts, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, shingle)`` without repeats; within a text, shingles of the least filled slots come first."""
+    owner, element = shingles(find_words(texts), SHINGLE_WORDS)
+    order = np.lexsort((element, counts[element >> _SLOT_SHIFT], owner))
+    owner, element = owner[order], element[order]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (element[1:] != element[:-1])
+    return owner[new], element[new]
+
+
+def _slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of ``texts`` fall into each of ``SLOTS`` slots by their hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                _, element = shingles(find_words(chunk), SHINGLE_WORDS)
+                counts += np.bincount((element >> _SLOT_SHIFT).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+
+    total = texts.select("text").mapInArrow(run, "slot long, n long").groupBy("slot") \
+        .agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[total.column("slot").to_numpy()] = total.column("n").to_numpy()
+    return counts
+
+
+def _pairs_between_groups(texts: DataFrame, folder: str) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of ``texts`` (``node, root, text``) with different roots, among them
+    every pair of near duplicates.
+
+    Near duplicates share one of their first shingles in any order that is the same for all texts: a text
+    of n shingles can miss at most n - SIMILARITY * n of them.  With rare shingles first, few other texts
+    share one.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(_slot_counts(texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch.column("text")):
+                owner, element = _ordered_shingles(chunk, sent.value)
+                size = np.bincount(owner, minlength=len(chunk))
+                place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+                early = place <= size[owner] - np.ceil(SIMILARITY * size[owner] - 1e-9)
+                row = pa.array(chunk.first + owner[early])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(element[early].view(np.int64)), batch.column("node").take(row),
+                     batch.column("root").take(row), pa.array(size[owner[early]]),
+                     pa.array((size[owner] - place)[early])], ["shingle", "node", "root", "size", "left"])
+
+    rows = store(texts.select("node", "root", "text").mapInArrow(
+        run, "shingle long, node long, root long, size long, left long"), f"{folder}/first-shingles")
+    # Texts of the largest group that has a shingle are not compared with each other.
+    largest = rows.groupBy("shingle", "root").agg(F.count("*").alias("_rows")).groupBy("shingle") \
+        .agg(F.max_by("root", F.struct("_rows", "root")).alias("_main"), F.count("*").alias("_groups")) \
+        .where("_groups > 1").select(F.xxhash64("shingle").alias("_k"), F.col("shingle").alias("_s"), "_main")
+    mixed = store(rows.withColumn("_k", F.xxhash64("shingle")).join(largest, "_k")
+                  .where("shingle = _s").drop("_s"), f"{folder}/mixed-shingles")
+    others = mixed.where("root != _main").select("_k", *[F.col(name).alias(f"_{name}") for name in
+                                                         ("shingle", "node", "root", "size", "left")])
+    # What two texts have in common is at most what is left of either from their first common shingle on.
+    enough = F.least("left", "_left") * (1 + SIMILARITY) >= SIMILARITY * (F.col("size") + F.col("_size")) - 1e-6
+    return (mixed.join(others, "_k").where((F.col("shingle") == F.col("_shingle"))
+                                           & (F.col("root") != F.col("_root")) & enough)
+            .select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct())
 
 
 def find_groups(texts: DataFrame) -> DataFrame:
@@ -246,23 +287,16 @@ def find_groups(texts: DataFrame) -> DataFrame:
         F.coalesce("_degree", F.lit(0)), "node"))).distinct()
     more = store(_check(hubs.join(checked, ["a", "b"], "left_anti"), shared), f"{folder}/hubs")
     roots = components(links.union(more.where("alike").select("a", "b")))
-    buckets = store(members.groupBy("node").agg(F.collect_set(levels[0]).alias("buckets")),
-                    f"{folder}/buckets")
-    buckets_of = lambda side: buckets.select(F.col("node").alias(side), F.col("buckets").alias(f"of_{side}"))
-    seen, number = [checked, more], 0
-    while True:
-        placed = members.select(F.col(levels[0]).alias("bucket"), "node").join(roots, "node", "left") \
-            .withColumn("root", F.coalesce("root", "node"))
-        pairs = _pairs_across(placed, number).join(
-            stack_rows([pairs.select("a", "b") for pairs in seen]), ["a", "b"], "left_anti")
-        pairs = pairs.join(buckets_of("a"), "a").join(buckets_of("b"), "b") \
-            .where(F.size(F.array_intersect("of_a", "of_b")) >= LEAST_BANDS).select("a", "b")
-        seen.append(store(_check(pairs, shared), f"{folder}/across-{number}"))
-        joined = seen[-1].where("alike").select("a", "b")
-        if joined.isEmpty():
-            return roots
-        roots = components(joined.union(roots.select("node", "root")))
-        number += 1
+    placed = members.select(F.xxhash64(levels[0]).alias("_k"), "node").join(roots, "node", "left") \
+        .withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("_k").agg(F.min("root").alias("_low"), F.max("root").alias("_high")) \
+        .where("_low != _high").select(F.xxhash64("_k").alias("_m"))
+    open_nodes = store(placed.withColumn("_m", F.xxhash64("_k")).join(mixed, "_m", "left_semi")
+                       .select("node", "root").distinct(), f"{folder}/open")
+    pairs = _pairs_between_groups(shared.join(open_nodes, "node"), folder) \
+        .join(checked.union(more).select("a", "b"), ["a", "b"], "left_anti")
+    last = store(_check(pairs, shared), f"{folder}/between")
+    return components(last.where("alike").select("a", "b").union(roots.select("node", "root")))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

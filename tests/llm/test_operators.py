@@ -196,6 +196,33 @@ def test_near_duplicates_are_grouped_and_one_is_kept(spark, odd_docs):
     assert sum(r.doc_id == 1 for r in kept) == 1
 
 
+def test_near_duplicates_are_found_among_many_variants_of_one_template(spark):
+    choose = random.Random(4)
+    template = sentence(3, 204).split()
+
+    def edit(words, places, mark):
+        return [f"{mark}x{i}" if i in places else word for i, word in enumerate(words)]
+
+    def likeness(one, two):
+        one, two = ({tuple(words[i:i + 5]) for i in range(200)} for words in (one, two))
+        return len(one & two) / len(one | two)
+
+    texts = []
+    for i in range(200):
+        places = choose.sample(range(5, 200, 6), 8)
+        texts.append(edit(template, places[:4], f"a{i}"))
+        texts.append(edit(texts[-1], places[4:], f"b{i}"))
+    group = list(range(len(texts)))
+    for i, one in enumerate(texts):
+        for k in range(i):
+            if group[i] != group[k] and likeness(one, texts[k]) >= near_duplicates.SIMILARITY:
+                group = [min(group[i], group[k]) if g in (group[i], group[k]) else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert len(set(group)) > 100 and got == dict(enumerate(group))
+
+
 def test_sketches_merge_into_the_sketch_of_the_whole(spark):
     rows = [(i % 2, sentence(i, 300)) for i in range(6)]
     sketched = fingerprints.add_sketch(spark.createDataFrame(rows, "part int, text string"), "text", "s")
