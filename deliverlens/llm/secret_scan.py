@@ -7,8 +7,8 @@ all other candidates, so it carries what keys and their surroundings look like o
 no rule covers.  Its threshold is the highest one that still recalls ``RECALL`` of the rules'
 findings among candidates it was not trained on.
 
-The fit uses candidates from about ``MAX_DOCS`` documents, at most ``MAX_CANDIDATES`` of them, drawn
-by hash; scanning covers every text in full.
+The rules label the candidates of all documents.  The fit uses at most ``MAX_CANDIDATES`` distinct ones
+of each label, drawn by hash; all labelled findings left out of the fit set the threshold.
 
 Defined results: a null or empty text has no findings; positions are counted in characters, from 0,
 with the end excluded; findings of different rules may overlap, those of the network overlap no
@@ -19,8 +19,8 @@ apply.  An input column named ``findings`` is replaced.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deliverlens.llm.words import LOWER, Texts, text_chunks
+from deliverlens.llm.words import LOWER, Texts, mix, text_chunks
+from deliverlens.session import fresh_dir, store
 
 # Kind, pattern, the group whose length counts and its least length.
 RULES = (
@@ -45,8 +46,7 @@ ASSIGN_WORDS = (b"passw", b"secret", b"token", b"key")
 
 LEAST_CANDIDATE = 12
 BEFORE, AFTER = 24, 40
-MAX_DOCS = 20_000
-MAX_CANDIDATES = 20_000
+MAX_CANDIDATES = 10_000
 LEAST_LABELLED = 20
 RECALL = 0.95
 REPLACEMENT = "[secret]"
@@ -87,18 +87,19 @@ class Network:
 
 
 def fit_network(windows: np.ndarray, labels: np.ndarray, filters: int = 16, width: int = 5,
-                steps: int = 400, batch: int = 256, seed: int = 7) -> Network | None:
-    """Fit on ``windows`` of symbols with 0/1 ``labels``; a fifth is kept to set the threshold."""
-    if labels.sum() < LEAST_LABELLED or (1 - labels).sum() < 1:
+                steps: int = 400, batch: int = 256, seed: int = 7, hold: bool = True) -> Network | None:
+    """Fit on ``windows`` of symbols with 0/1 ``labels``.  With ``hold``, a fifth is kept to set the
+    threshold."""
+    if hold and labels.sum() < LEAST_LABELLED:
         return None
     random = np.random.default_rng(seed)
     order = random.permutation(len(labels))
-    held, used = order[:len(order) // 5], order[len(order) // 5:]
+    held, used = np.split(order, [len(order) // 5 if hold else 0])
     parts = {"filters": random.normal(0, 0.1, (width, 129, filters)), "shift": np.zeros(filters),
              "output": random.normal(0, 0.3, 2 * filters), "bias": np.zeros(1)}
     moments = {name: [np.zeros_like(v), np.zeros_like(v)] for name, v in parts.items()}
     groups = [used[labels[used] == label] for label in (0, 1)]
-    if not all(map(len, groups)) or not labels[held].any():
+    if not all(map(len, groups)) or (hold and not labels[held].any()):
         return None
     for step in range(1, steps + 1):
         rows = np.concatenate([random.choice(group, batch // 2) for group in groups])
@@ -123,6 +124,8 @@ def fit_network(windows: np.ndarray, labels: np.ndarray, filters: int = 16, widt
                 / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     fitted = Network(parts["filters"].astype(np.float32), parts["shift"].astype(np.float32),
                      parts["output"].astype(np.float32), float(parts["bias"][0]))
+    if not hold:
+        return fitted
     found = np.sort(fitted.score(windows[held][labels[held] == 1]))
     threshold = float(found[int(np.floor((1 - RECALL) * len(found)))])
     return Network(fitted.filters, fitted.shift, fitted.output, fitted.bias, threshold)
@@ -192,29 +195,78 @@ def _overlaps(found: list[tuple[int, str, int]], start: int, end: int) -> bool:
 
 
 def _labelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows of all labelled findings, and of the other candidates those that can be drawn: the
+    ``MAX_CANDIDATES`` distinct ones with the lowest hashes."""
+    others: dict[bytes, int] = {}
+
+    def lowest() -> dict[bytes, int]:
+        return dict(sorted(others.items(), key=lambda item: (item[1], item[0]))[:MAX_CANDIDATES])
+
     for batch in batches:
         for chunk in text_chunks(batch.column("text")):
             findings = rule_findings(chunk)
             text, start, end, windows = candidates(chunk)
-            labels = [_overlaps(findings.get(t, []), a, b)
-                      for t, a, b in zip(text.tolist(), start.tolist(), end.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([w.tobytes() for w in windows], pa.binary()), pa.array(labels, pa.bool_())],
-                ["window", "label"])
+            found = set()
+            for t, a, b, order, window in zip(text.tolist(), start.tolist(), end.tolist(),
+                                              _draw_order(windows).tolist(), windows, strict=True):
+                if _overlaps(findings.get(t, []), a, b):
+                    found.add((window.tobytes(), order))
+                else:
+                    others[window.tobytes()] = order
+            if len(others) > 4 * MAX_CANDIDATES:
+                others = lowest()
+            yield _labelled(found, True)
+    yield _labelled(lowest().items(), False)
+
+
+def _draw_order(windows: np.ndarray) -> np.ndarray:
+    """A hash of each window."""
+    parts = np.ascontiguousarray(windows).view(np.uint64)
+    order = np.zeros(len(windows), np.uint64)
+    for column in range(parts.shape[1]):
+        order = mix(order * np.uint64(0x9E3779B97F4A7C15) + parts[:, column] + np.uint64(1))
+    return order.view(np.int64)
+
+
+def _labelled(rows: Iterable[tuple[bytes, int]], label: bool) -> pa.RecordBatch:
+    rows = list(rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([window for window, _ in rows], pa.binary()), pa.array([order for _, order in rows], pa.int64()),
+         pa.array([label] * len(rows), pa.bool_())], ["window", "draw", "label"])
+
+
+def _symbols(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), BEFORE + AFTER)
 
 
 def train(docs: DataFrame, text_col: str = "text") -> Network | None:
-    """Fit the network on candidates of a sample of ``docs``, labelled by the rules."""
-    share = min(1.0, MAX_DOCS / max(1, docs.count()))
-    text = F.col(text_col)
-    drawn = F.pmod(F.xxhash64(F.lit("secrets"), text), F.lit(1_000_000)) < round(share * 1_000_000)
-    rows = (docs.where(drawn).select(text.alias("text"))
-            .mapInArrow(_labelled_batches, "window binary, label boolean")
-            .orderBy(F.xxhash64("window"), "window", "label").limit(MAX_CANDIDATES).toPandas())
-    if rows.empty:
+    """Fit the network on candidates of ``docs``, labelled by the rules."""
+    rows = store(docs.select(F.col(text_col).alias("text"))
+                 .mapInArrow(_labelled_batches, "window binary, draw long, label boolean")
+                 .groupBy("window", "draw").agg(F.max("label").alias("label")),
+                 f"{fresh_dir(docs.sparkSession, 'secrets')}/candidates")
+    found = rows.where("label")
+    if found.count() < LEAST_LABELLED:
         return None
-    windows = np.frombuffer(b"".join(map(bytes, rows["window"])), np.uint8).reshape(len(rows), -1)
-    return fit_network(windows, rows["label"].to_numpy(np.int64))
+    # A fifth of the findings is never used for the fit.
+    kept_out = F.pmod(F.xxhash64("draw"), F.lit(5)) == 0
+    draw = lambda table: table.orderBy("draw", "window").limit(MAX_CANDIDATES).toArrow()
+    secret, other = draw(found.where(~kept_out)), draw(rows.where("not label"))
+    windows = np.concatenate([_symbols(table.column("window")) for table in (secret, other)])
+    network = fit_network(windows, np.repeat([1, 0], [len(secret), len(other)]), hold=False)
+    if network is None:
+        return None
+    last = secret.column("draw")[-1].as_py() if len(secret) == MAX_CANDIDATES else None
+    unused = found.where(kept_out if last is None else kept_out | (F.col("draw") > last))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(network.score(_symbols(batch.column("window"))))], ["score"])
+
+    threshold = unused.select("window").mapInArrow(score, "score double") \
+        .agg(F.percentile_approx("score", 1 - RECALL, 10_000)).first()[0]
+    return None if threshold is None else replace(network, threshold=threshold)
 
 
 def scan_texts(column: pa.Array, network: Network | None) -> dict[int, list[tuple[int, str, int]]]:

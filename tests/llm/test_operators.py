@@ -263,6 +263,18 @@ def test_the_network_learns_keys_from_their_surroundings():
     assert (found == (text[400:] % 2 == 1)).mean() > 0.9
 
 
+def test_the_network_learns_from_rare_secrets(spark):
+    # The keys are made up for the test; one document in 2,000 holds one.
+    docs = spark.range(400_000).selectExpr(
+        "id as doc_id", "if(id % 2000 = 0, concat('the key = ', substr(sha2(string(id), 256), 1, 24)), "
+                        "concat('see page ', id, '.example.site')) as text")
+    network = secret_scan.train(docs)
+    assert network is not None
+    made_up = next(text_chunks(pa.array(["the key = 0f3a99be12c47d5e8a6b1c2d", "see page 77.example.site"])))
+    scores = network.score(secret_scan.candidates(made_up)[3])
+    assert scores[0] >= network.threshold > scores[1]
+
+
 def test_mix_meets_its_targets(spark):
     sizes = {"a": 40, "b": 10, "c": 300, None: 25}
     rows = [(i * 10 + k, sentence(i, 7 + i % 5), source) for k, (source, n) in enumerate(sizes.items())
