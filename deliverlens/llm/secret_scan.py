@@ -2,7 +2,8 @@
 
 Three rules find keys with a known form (``RULES``).  In addition, every run of ``LEAST_CANDIDATE``
 or more key characters with a digit in it is a candidate: a network reads its characters together
-with the text before it and scores it.  The network learns from the findings of the rules, against
+with the text around it and scores it; a long candidate is read window by window, and its highest score
+counts.  The network learns from the findings of the rules, against
 all other candidates, so it carries what keys and their surroundings look like over to forms that
 no rule covers.  Its threshold is the highest one that still recalls ``RECALL`` of the rules'
 findings among candidates it was not trained on.
@@ -46,6 +47,9 @@ ASSIGN_WORDS = (b"passw", b"secret", b"token", b"key")
 
 LEAST_CANDIDATE = 12
 BEFORE, AFTER = 24, 40
+# Bytes from one window of a long candidate to the next.
+STEP = 16
+WINDOWS_AT_ONCE = 4096
 MAX_CANDIDATES = 10_000
 LEAST_LABELLED = 20
 RECALL = 0.95
@@ -174,20 +178,31 @@ def rule_findings(texts: Texts) -> dict[int, list[tuple[int, str, int]]]:
 
 
 def candidates(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start, end (in characters) and window of symbols of every candidate."""
+    """Every window of every candidate: its text, the start and end of the candidate, the start and end of
+    the part that the next window does not repeat (all in characters), and its symbols.  The last window
+    reaches past the end of the candidate."""
     start, end = _runs(_KEY[texts.data], texts.offsets, LEAST_CANDIDATE)
     digits = np.concatenate(([0], np.cumsum(_DIGIT[texts.data])))
     with_digit = digits[end] > digits[start]
     start, end = start[with_digit], end[with_digit]
+    more = np.maximum(0, -((AFTER - STEP - (end - start)) // STEP))
+    first = np.cumsum(more + 1) - more - 1
+    start, end = np.repeat(start, more + 1), np.repeat(end, more + 1)
+    number = np.arange(len(start)) - np.repeat(first, more + 1)
+    place = start + number * STEP
+    following = np.where(number == np.repeat(more, more + 1), end, place + STEP)
     text = _text_of(start, texts)
-    at = start[:, None] + np.arange(-BEFORE, AFTER)
-    outside = (at < texts.offsets[text][:, None]) | (at >= texts.offsets[text + 1][:, None])
-    windows = np.minimum(texts.data[np.where(outside, 0, at)], 128).astype(np.uint8) if len(start) \
-        else np.zeros((0, BEFORE + AFTER), np.uint8)
-    windows[outside] = 0
+    windows = np.zeros((len(start), BEFORE + AFTER), np.uint8)
+    for row in range(0, len(start), WINDOWS_AT_ONCE):
+        rows = slice(row, row + WINDOWS_AT_ONCE)
+        at = place[rows, None] + np.arange(-BEFORE, AFTER)
+        inside = (at >= texts.offsets[text[rows]][:, None]) & (at < texts.offsets[text[rows] + 1][:, None])
+        windows[rows][inside] = np.minimum(texts.data[at[inside]], 128)
     chars = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
     before = chars[texts.offsets[text]]
-    return text, chars[start] - before, chars[end] - before, windows
+    spans = [np.stack((chars[a] - before, chars[b] - before), axis=1) for a, b in
+             ((start, end), (place, following))]
+    return text, *spans, windows
 
 
 def _overlaps(found: list[tuple[int, str, int]], start: int, end: int) -> bool:
@@ -205,13 +220,16 @@ def _labelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for chunk in text_chunks(batch.column("text")):
             findings = rule_findings(chunk)
-            text, start, end, windows = candidates(chunk)
+            text, span, part, windows = candidates(chunk)
             found = set()
-            for t, a, b, order, window in zip(text.tolist(), start.tolist(), end.tolist(),
-                                              _draw_order(windows).tolist(), windows, strict=True):
-                if _overlaps(findings.get(t, []), a, b):
+            for t, (a, b), (first, end), order, window in zip(
+                    text.tolist(), span.tolist(), part.tolist(), _draw_order(windows).tolist(), windows,
+                    strict=True):
+                own = [f for f in findings.get(t, []) if f[0] < b and a < f[2]]
+                # A finding is learned from the window it starts in; others that show it teach nothing.
+                if any(first <= max(f[0], a) < end for f in own):
                     found.add((window.tobytes(), order))
-                else:
+                elif not _overlaps(own, first, first + AFTER):
                     others[window.tobytes()] = order
             if len(others) > 4 * MAX_CANDIDATES:
                 others = lowest()
@@ -275,10 +293,10 @@ def scan_texts(column: pa.Array, network: Network | None) -> dict[int, list[tupl
     for chunk in text_chunks(column):
         findings = rule_findings(chunk)
         if network is not None:
-            text, start, end, windows = candidates(chunk)
+            text, span, _, windows = candidates(chunk)
             added: dict[int, list[tuple[int, str, int]]] = {}
-            for i in np.flatnonzero(network.score(windows) >= network.threshold).tolist():
-                row, a, b = int(text[i]), int(start[i]), int(end[i])
+            high = network.score(windows) >= network.threshold
+            for row, a, b in sorted(set(zip(text[high].tolist(), *span[high].T.tolist(), strict=True))):
                 if not _overlaps(findings.get(row, []), a, b):
                     added.setdefault(row, []).append((a, NETWORK, b))
             for row, more in added.items():

@@ -263,6 +263,15 @@ def test_the_network_learns_keys_from_their_surroundings():
     assert (found == (text[400:] % 2 == 1)).mean() > 0.9
 
 
+def test_the_network_reads_long_candidates_to_their_end_and_beyond():
+    filters = np.zeros((1, 129, 1), np.float32)
+    filters[0, ord("Q")] = 1
+    finds_q = secret_scan.Network(filters, np.zeros(1), np.array([0.0, 1.0]), -0.5)
+    texts = ["é " + "a1/" * 30 + "Qb", "a1/" * 30 + " Q", "a1/" * 30, "a1/" * 5]
+    found = secret_scan.scan_texts(pa.array(texts), finds_q)
+    assert found == {0: [(2, "network", 94)], 1: [(0, "network", 90)]}
+
+
 def test_the_network_learns_from_rare_secrets(spark):
     # The keys are made up for the test; one document in 2,000 holds one.
     docs = spark.range(400_000).selectExpr(
