@@ -1,12 +1,14 @@
 """Recognise licences in texts by their sentences.
 
 Texts are cut into sentences, which are normalised (lower case, only letters and digits, single blanks)
-and looked up among the known licence sentences.  The identifiers found, in text order, are then matched
-against ordered rules: a rule names a licence by the sequence of sentences that grant it.  Longer
-sequences come first, so a complete BSD text is not taken for its shorter variant.
+and looked up among the known licence sentences.  Marks of source-code comments are removed first, and a
+sentence may run over several lines.  The identifiers found, in text order, are then matched against ordered
+rules: a rule names a licence by the sequence of sentences that grant it.  Longer sequences come first, so a
+complete BSD text is not taken for its shorter variant.  An ``SPDX-License-Identifier`` line grants the
+licences that it names.
 
 Defined results: a null or empty text has no sentences and no licence; a licence that occurs again is
-listed once, in order of its first place; known sentences that no rule uses are returned as
+listed once, in order of its first place; reserved rights count only where no licence is granted; known sentences that no rule uses are returned as
 ``unmatched``.  Input columns with the names of the results are replaced.
 """
 
@@ -41,11 +43,31 @@ SENTENCES = [
     ("bsd-binary", "* Redistributions in binary form must reproduce the above copyright notice *"),
     ("bsd-names", "* may be used to endorse or promote products derived from this software without "
      "specific prior written permission"),
+    ("isc-permission", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted, provided that the above copyright notice and this permission notice appear in "
+     "all copies"),
+    ("0bsd-permission", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+     "without fee is hereby granted"),
+    # The full stop of "v." ends the sentence.
+    ("mpl-2-grant", "This Source Code Form is subject to the terms of the Mozilla Public License, v"),
+    ("epl-2-grant", "* made available under the terms of the Eclipse Public License 2.0 *"),
+    ("epl-2-grant", "* made available under the terms of the Eclipse Public License v2.0 *"),
+    ("boost-grant", "Distributed under the Boost Software License, Version 1.0"),
+    ("unlicense-grant", "This is free and unencumbered software released into the public domain"),
+    ("cc0-waiver", "* waived all copyright and related or neighboring rights to *"),
     ("gpl-3-grant", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl-2-later", "* under the terms of the GNU General Public License * either version 2 of the License, "
      "or (at your option) any later version"),
     ("gpl-3-later", "* under the terms of the GNU General Public License * either version 3 of the License, "
      "or (at your option) any later version"),
+    ("gpl-2-only", "* under the terms of the GNU General Public License version 2 as published by the Free "
+     "Software Foundation"),
+    ("lgpl-2.1-later", "* under the terms of the GNU Lesser General Public License * either version 2.1 of the "
+     "License, or (at your option) any later version"),
+    ("lgpl-3-later", "* under the terms of the GNU Lesser General Public License * either version 3 of the "
+     "License, or (at your option) any later version"),
+    ("agpl-3-later", "* under the terms of the GNU Affero General Public License * either version 3 of the "
+     "License, or (at your option) any later version"),
     ("cc-by-nc-4-grant", "Licensed under CC BY-NC 4.0"),
     ("cc-by-4-grant", "Licensed under CC BY 4.0"),
     ("cc-by-sa-4-grant", "Licensed under CC BY-SA 4.0"),
@@ -62,14 +84,31 @@ RULES = [
     ("GPL-3.0-only", ["gpl-3-grant"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
+    ("ISC", ["isc-permission"]),
+    ("0BSD", ["0bsd-permission"]),
+    ("MPL-2.0", ["mpl-2-grant"]),
+    ("EPL-2.0", ["epl-2-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("CC0-1.0", ["cc0-waiver"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-grant"]),
     ("CC-BY-4.0", ["cc-by-4-grant"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-grant"]),
     ("Proprietary", ["all-rights"]),
 ]
 # Every known sentence holds one of these; only texts that do are cut into sentences.
-MARKS = (b"licen", b"permission", b"redistribution", b"rights", b"the above copyright")
-SENTENCE_END = re.compile(r"[.!?;:](?=\s|$)|\n(?=\s*\n)|\n(?=[A-Z0-9*#/-])")
+# Reserved rights stand beside most open licences and take nothing from them.
+RESERVED = "Proprietary"
+# Every known sentence holds one of these; only texts that do are cut into sentences.
+MARKS = (b"licen", b"permission", b"redistribution", b"rights", b"the above copyright", b"public domain")
+COMMENT_MARK = re.compile(r"^[ \t]*(?:/?\*+/?|//+|#+|--+|;+|%+|<!--)[ \t]?|[ \t]*(?:\*+/|-->)[ \t]*$", re.MULTILINE)
+SENTENCE_END = re.compile(r"[.!?:](?=\s|$)|\n\s*\n")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\n]*)")
+SPDX_WORD = re.compile(r"(?<![\w.+-])(?!(?:AND|OR)\b)(?:WITH\s+\S+|([A-Za-z0-9][\w.+-]*))")
 RESULTS = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in
                         ("licenses", "sentences", "unmatched")])
 
@@ -92,16 +131,41 @@ def _compile(sentences: list[tuple[str, str]]) -> tuple[dict[str, str], list[tup
     return exact, gaps
 
 
-def find_sentences(text: str, known: tuple[dict[str, str], list[tuple[str, re.Pattern]]]) -> list[str]:
-    """Identifiers of the known sentences of ``text``, in order."""
+def _identify(sentence: str, known: tuple[dict[str, str], list[tuple[str, re.Pattern]]]) -> str | None:
     exact, gaps = known
-    found = []
-    for sentence in SENTENCE_END.split(text):
-        if len(sentence) > 10:
-            plain = normalise(sentence)
-            name = exact.get(plain) or next((n for n, rule in gaps if rule.fullmatch(plain)), None)
-            if name:
-                found.append(name)
+    plain = normalise(sentence)
+    return exact.get(plain) or next((name for name, rule in gaps if rule.fullmatch(plain)), None)
+
+
+def _known_parts(sentence: str, known: tuple[dict[str, str], list[tuple[str, re.Pattern]]]) -> Iterator[str]:
+    """Identifiers in a sentence: of all of it, else of what follows a line break or semicolon, else of its single
+    lines and clauses."""
+    cuts = [0, *(m.end() for m in re.finditer(r"[\n;]", sentence))]
+    for number, cut in enumerate(cuts):
+        name = _identify(sentence[cut:], known)
+        if name:
+            cuts = cuts[:number + 1]
+            break
+    for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        part = _identify(sentence[start:end], known)
+        if part:
+            yield part
+    if name:
+        yield name
+
+
+def find_sentences(text: str, known: tuple[dict[str, str], list[tuple[str, re.Pattern]]]) -> list[str]:
+    """Identifiers of the known sentences of ``text``, in order; ``spdx:`` and a licence for each that an SPDX line
+    names."""
+    found, done = [], 0
+    text = COMMENT_MARK.sub("", text)
+    for line in [*SPDX.finditer(text), None]:
+        for sentence in SENTENCE_END.split(text[done:line.start() if line else len(text)]):
+            if len(sentence) > 10 and any(mark.decode() in sentence.lower() for mark in MARKS):
+                found += _known_parts(sentence, known)
+        if line:
+            found += [f"spdx:{word}" for word in SPDX_WORD.findall(line[1]) if word]
+            done = line.end()
     return found
 
 
@@ -109,6 +173,10 @@ def match_rules(sentences: list[str], rules: list[tuple[str, list[str]]]) -> tup
     """Licences granted by a sequence of identifiers, and the identifiers that no rule used."""
     licenses, unmatched, at = [], [], 0
     while at < len(sentences):
+        if sentences[at].startswith("spdx:"):
+            licenses.append(sentences[at].removeprefix("spdx:"))
+            at += 1
+            continue
         for name, sequence in rules:
             if sentences[at:at + len(sequence)] == sequence:
                 licenses.append(name)
@@ -117,7 +185,8 @@ def match_rules(sentences: list[str], rules: list[tuple[str, list[str]]]) -> tup
         else:
             unmatched.append(sentences[at])
             at += 1
-    return list(dict.fromkeys(licenses)), unmatched
+    licenses = list(dict.fromkeys(licenses))
+    return [name for name in licenses if name != RESERVED or len(licenses) == 1], unmatched
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text",
