@@ -80,8 +80,9 @@ def find_cuts(keyed: DataFrame, targets: DataFrame) -> DataFrame:
     ranged = keyed.withColumn("_range", F.floor(F.col("key") / F.lit(float(width))))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))) \
         .otherwise(F.lit(0)).cast("long")
+    # Rounded down, the rest stays below the size of the source, so that a cut always exists.
     budgets = targets.withColumn("passes", passes).withColumn(
-        "_rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long"))
+        "_rest", F.floor(F.col("target") - F.col("passes") * F.col("source_size")))
 
     def crossing(totals: DataFrame, order: str, rest: str) -> DataFrame:
         running = Window.partitionBy("source").orderBy(order) \

@@ -12,12 +12,15 @@ from deliverlens.llm import (
     language_id,
     licenses,
     mixing,
+    quality,
     secret_scan,
     toxicity,
     url_filter,
     warc,
 )
+from deliverlens.llm.hard_negatives import mine_hard_negatives
 from deliverlens.llm.near_duplicates import group_near_duplicates
+from deliverlens.llm.periodic_runs import collapse_runs
 from deliverlens.session import fresh_dir
 
 
@@ -62,6 +65,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
                          "predicted")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a network that never sees the labels of the held-out fifth
+    of the ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    network = quality.train(docs, _table(spark, folder, "labels"), _id_remainder("doc_id", 5) != 0)
+    return quality.score(docs, network).select(
+        "doc_id", (_id_remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark text in every document: words inside it, the items it comes from, and whether it
     makes up a twentieth of the document."""
@@ -133,3 +145,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     found = language_id.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits", "accepted")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every fiftieth id and each of its five best rows of the same label: the three best rows of other
+    labels that score 50 to 95% as high."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the one with the most periods, and digests of
+    all runs and of the text without their repeats."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+    # The runs come by start, then period, so the first of equal ones stays.
+    longest = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", *[run[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n")))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        digest(F.array_join(lines, "")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
