@@ -5,6 +5,8 @@ All of them are built-in Spark expressions, so they stay inside whole-stage code
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def seconds_between(start: str | Column, end: str | Column) -> Column:
     return (col(end) - col(start)).cast("decimal(20,6)").cast("double")
 
 
+def epoch_seconds(time: str | Column) -> Column:
+    """A timestamp without time zone as seconds since 1970, to place it on a numeric time line."""
+    return seconds_between(F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz"), time)
+
+
 def days_between(start: str | Column, end: str | Column) -> Column:
     """Elapsed time in fractional days (a day is always 86,400 seconds); null if either is null."""
     return seconds_between(start, end) / F.lit(SECONDS_PER_DAY)

@@ -28,15 +28,21 @@ MAX_LEVELS = 10000
 FEATURES_COL = "features"
 
 
-def model_frame(mart: DataFrame) -> DataFrame:
-    """Delivered orders with a review score, their fourteen features and a 0/1 low-review label.
+def model_frame(mart: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered orders with a review score, their fourteen features and a 0/1 low-review label, and the mart's
+    columns ``keep``."""
+    return model_inputs(mart.where(F.col("delivered_flag") & F.col("review_score").isNotNull()), FEATURES, keep)
+
+
+def model_inputs(orders: DataFrame, needed: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """All fourteen features of mart rows, with the low-review flag as ``label``.
 
     ``freight_ratio`` is freight over item revenue (missing when revenue is 0); the route becomes
-    the text 'same_state' / 'cross_state' / 'unknown'.  Rows with a missing or infinite feature
-    are dropped, so orders without items or payments drop out.
+    the text 'same_state' / 'cross_state' / 'unknown'.  Rows that miss one of the ``needed`` features, or
+    have it infinite, are dropped, so orders without items or payments drop out.
     """
-    rows = mart.where(F.col("delivered_flag") & F.col("review_score").isNotNull()).select(
-        "order_id",
+    rows = orders.select(
+        "order_id", *keep,
         *[F.col(c) for c in NUMERIC_FEATURES if c != "freight_ratio"],
         F.when(F.col("item_revenue") != 0,
                F.col("freight_revenue") / F.col("item_revenue")).alias("freight_ratio"),
@@ -50,8 +56,8 @@ def model_frame(mart: DataFrame) -> DataFrame:
     finite = [
         F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
         & (F.abs(F.col(c).cast("double")) < F.lit(float("inf")))
-        for c in NUMERIC_FEATURES
-    ] + [F.col(c).isNotNull() for c in TEXT_FEATURES]
+        for c in NUMERIC_FEATURES if c in needed
+    ] + [F.col(c).isNotNull() for c in TEXT_FEATURES if c in needed]
     complete = finite[0]
     for cond in finite[1:]:
         complete = complete & cond
@@ -63,22 +69,22 @@ def model_frame(mart: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in (
             "item_revenue", "freight_revenue", "freight_ratio", "payment_value")],
         F.col("payment_installments").cast("int").alias("payment_installments"),
-        *TEXT_FEATURES, "label",
+        *TEXT_FEATURES, "label", *keep,
     )
 
 
-def scaling_stats(train: DataFrame) -> DataFrame:
+def scaling_stats(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Per numeric feature: mean and population standard deviation (1.0 when it is 0)."""
     row = train.agg(*[
         expr
-        for c in NUMERIC_FEATURES
+        for c in numeric
         for expr in (F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
                      F.stddev_pop(F.col(c).cast("double")).alias(f"{c}__std"))
     ])
     stacked = row.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(f"{c}__mean").alias("mean"),
                  F.col(f"{c}__std").alias("std"))
-        for c in NUMERIC_FEATURES
+        for c in numeric
     ])).alias("s")).select("s.*")
     return stacked.select(
         "feature", "mean",
@@ -110,8 +116,13 @@ class Preprocessor:
     columns: dict[str, list[str]]          # encoded columns per text feature, in order
     rare: dict[str, list[str]] = field(default_factory=dict)
 
+    @property
+    def numeric(self) -> list[str]:
+        """The numeric features it was fitted on, in order."""
+        return [c for c in NUMERIC_FEATURES if c in self.means]
+
     def terms(self) -> list[str]:
-        return list(NUMERIC_FEATURES) + [
+        return self.numeric + [
             f"{f}={v}" for f in TEXT_FEATURES for v in self.columns[f]]
 
     def level_index(self, feature: str) -> Column:
@@ -134,7 +145,7 @@ class Preprocessor:
         """The model inputs as column expressions over ``indexed(df)``, in ``terms()`` order."""
         scaled = [
             (F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(self.scales[c])
-            for c in NUMERIC_FEATURES
+            for c in self.numeric
         ]
         onehot = [
             F.coalesce((F.col(f"_idx_{f}") == F.lit(i)).cast("double"), F.lit(0.0))
@@ -151,10 +162,11 @@ class Preprocessor:
 
 
 def fit_preprocessor(train: DataFrame, min_rows: int = RARE_LEVEL_MIN_ROWS,
-                     max_levels: int = MAX_LEVELS) -> Preprocessor:
-    """Fit scaling and encoding on ``train``.  Only the ten means and deviations and the level
+                     max_levels: int = MAX_LEVELS,
+                     numeric: list[str] = NUMERIC_FEATURES) -> Preprocessor:
+    """Fit scaling and encoding on ``train``.  Only the means and deviations and the level
     counts reach the driver; more than ``max_levels`` levels is refused rather than gathered."""
-    stats = scaling_stats(train).collect()
+    stats = scaling_stats(train, numeric).collect()
     levels = level_counts(train, min_rows).limit(max_levels + 1).collect()
     if len(levels) > max_levels:
         raise ValueError(f"text features have more than {max_levels} levels; "
