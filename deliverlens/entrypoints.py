@@ -11,9 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlens import job
-from deliverlens.modeling import evaluation, features, models, split
-from deliverlens.operators import approximate, enrich, order_fields, quality, rollups, sampling
-from deliverlens.plans import analysis, marts, questions, reports
+from deliverlens.modeling import evaluation, features, forecast, models, split
+from deliverlens.operators import (
+    approximate,
+    enrich,
+    order_fields,
+    quality,
+    review_terms,
+    rollups,
+    sampling,
+)
+from deliverlens.plans import (
+    analysis,
+    drivers,
+    history,
+    marts,
+    promises,
+    questions,
+    reconciliation,
+    reports,
+)
 from deliverlens.session import fresh_dir, store
 from deliverlens.streaming import jobs as streams
 from deliverlens.sources.tables import SourceTables, read_tables
@@ -224,6 +241,59 @@ def repurchase_after_low_review(spark: SparkSession, source_dir: str) -> DataFra
     return analysis.repurchase_after_low_review(_mart(t), t.market_orders, t.customers)
 
 
+# --- promises, history and drivers ----------------------------------------------------------
+
+def broken_promises_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return promises.broken_promises_by_week(t.market_orders, t.customers)
+
+
+def delivery_promise_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    return promises.delivery_promise_by_route(_tables(spark, source_dir))
+
+
+def carrier_handoff_by_seller_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return promises.carrier_handoff_by_seller_region(_tables(spark, source_dir))
+
+
+def seller_history_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return history.seller_history_at_purchase(t.market_orders, t.order_items, t.order_reviews)
+
+
+def monthly_figures_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return history.monthly_figures_as_known(t.market_orders, t.order_reviews)
+
+
+def low_review_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drivers.low_review_drivers(_hypothesis(spark, source_dir))
+
+
+def delay_rate_change_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return drivers.delay_rate_change_by_month(_tables(spark, source_dir))
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline measures for every combination of month, region and category, stored for a dashboard."""
+    mart = store(_mart(_tables(spark, source_dir)), fresh_dir(spark, "dashboard_mart"))
+    return store(drivers.dashboard_cube(mart), fresh_dir(spark, "dashboard_cube"))
+
+
+def review_after_redelivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return drivers.review_after_redelivery(t.market_orders, rollups.review_rollup(t.order_reviews))
+
+
+def review_complaint_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_terms.review_complaint_terms(_tables(spark, source_dir).order_reviews)
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return reconciliation.payment_reconciliation(t.order_items, t.order_payments)
+
+
 # --- low-review models ----------------------------------------------------------------------
 
 def _frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,6 +381,20 @@ def low_review_risk_scoring(spark: SparkSession, source_dir: str,
     return store(models.risk_scores(frame, forest), fresh_dir(spark, "low_review_risk_scores"))
 
 
+def open_order_review_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders ranked by low-review risk by a saved forest that knows nothing of deliveries, beside the latest
+    delivered orders, which it never saw (stored)."""
+    folder = fresh_dir(spark, "open_order_review_risk")
+    mart = store(_mart(_tables(spark, source_dir)), f"{folder}/mart")
+    test = forecast.train_early_model(mart, folder)
+    return store(forecast.rank_open_orders(mart, folder, test), f"{folder}/ranked")
+
+
+def low_review_model_backtest(spark: SparkSession, source_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Both models trained on orders before ``cutoff`` and judged on every later month."""
+    return forecast.backtest(_mart(_tables(spark, source_dir)), cutoff)
+
+
 # --- data quality ---------------------------------------------------------------------------
 
 def duplicate_rows_audit(spark: SparkSession, source_dir: str) -> DataFrame:

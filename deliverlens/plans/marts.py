@@ -92,19 +92,28 @@ def order_mart(tables: SourceTables, enriched: DataFrame | None = None) -> DataF
     )
 
 
-def route_flags(tables: SourceTables) -> DataFrame:
-    """Per order: customer region, modal seller region and the same/cross-state flags."""
+def seller_regions(tables: SourceTables) -> DataFrame:
+    """Per order with item lines: the most frequent region of their sellers, 'unknown' if none has one."""
     regions = tables.order_items.select("order_id", "seller_id").join(
         tables.sellers.select("seller_id", "seller_state"), "seller_id", "left")
-    modal = regions.groupBy("order_id").agg(mode_or_unknown("seller_state").alias("seller_state"))
+    return regions.groupBy("order_id").agg(mode_or_unknown("seller_state").alias("seller_state"))
+
+
+def order_routes(tables: SourceTables, *columns: str) -> DataFrame:
+    """Per order: customer region and main seller region, with further order ``columns``."""
     return (
-        tables.market_orders.select("order_id", "customer_id")
+        tables.market_orders.select("order_id", "customer_id", *columns)
         .join(_customers(tables, "customer_state"), "customer_id", "left")
-        .join(modal, "order_id", "left")
-        .select("order_id", "customer_state", "seller_state", *of.route_columns())
+        .join(seller_regions(tables), "order_id", "left")
+        .select("order_id", "customer_state", "seller_state", *columns)
     )
 
 
+def route_flags(tables: SourceTables) -> DataFrame:
+    """Per order: customer region, modal seller region and the same/cross-state flags."""
+    return order_routes(tables).select("order_id", "customer_state", "seller_state", *of.route_columns())
+
+
 def order_gmv(tables: SourceTables) -> DataFrame:
     """Per order: item revenue, freight revenue (null without items) and their total."""
     sums = item_metrics(tables.order_items).select(
