@@ -45,8 +45,7 @@ def _mart(tables: SourceTables) -> DataFrame:
 
 
 def _facts(tables: SourceTables, extra: tuple[str, ...] = ()) -> DataFrame:
-    enriched = marts.items_enriched(tables)
-    return marts.item_order_facts(enriched, marts.order_mart(tables, enriched), extra)
+    return marts.item_order_facts(marts.items_enriched(tables), marts.order_outcomes(tables), extra)
 
 
 # --- item, payment and review rollups -------------------------------------------------------

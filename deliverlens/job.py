@@ -9,7 +9,7 @@ lineage, so a lost executor only recomputes from the last stored table.
 
 Command line::
 
-    python -m deliverlens.job RAW_DIR OUTPUT_DIR [--sample-orders N]
+    python -m deliverlens.job RAW_DIR OUTPUT_DIR [--sample-orders N] [--format csv] [--file TABLE=NAME ...]
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from deliverlens.operators.sampling import referential_sample, write_tables
 from deliverlens.plans import marts, reports
 from deliverlens.session import fresh_dir, store
 from deliverlens.sources.sinks import write_csv_report, write_json_object
-from deliverlens.sources.tables import SourceTables, read_tables
+from deliverlens.sources.tables import SourceTables, profile_columns, read_tables
 
 # The report files of a run, in manifest order.
 DASHBOARD_EXPORTS = [
@@ -70,10 +70,11 @@ def run_manifest(spark: SparkSession, tables: SourceTables, raw_dir: str, output
 
 def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: int | None = None,
             forest: ForestSettings = ForestSettings(), work_dir: str | None = None,
-            fmt: str = "parquet") -> DataFrame:
+            fmt: str = "parquet", files: dict[str, str] | None = None) -> DataFrame:
     """Run the whole job and return the manifest row.
 
-    ``fmt`` is the format of the source tables, parquet or csv.  A missing source table fails before
+    ``fmt`` is the format of the source tables, parquet or csv; ``files`` names those that are not called after
+    their table.  A CSV source is stored as typed tables in ``<work_dir>/typed`` first.  A missing source table fails before
     anything is written.  With ``sample_orders`` the job runs on the earliest orders and everything
     they reference, sampled before any mart is built.  The fitted models stay in
     ``<work_dir>/holdout``, from where ``load_holdout`` reads them.
@@ -81,7 +82,7 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
     if sample_orders is not None and sample_orders < 1:
         raise ValueError(f"sample size must be at least 1, got {sample_orders}")
     work = work_dir or fresh_dir(spark, "job")
-    tables = read_tables(spark, raw_dir, fmt)
+    tables = read_tables(spark, raw_dir, fmt, files=files)
     if fmt == "csv" and sample_orders is None:
         # Text is parsed once; everything below reads the typed copy.
         tables = write_tables(spark, tables, f"{work}/typed")
@@ -128,6 +129,14 @@ def run_job(spark: SparkSession, raw_dir: str, output_dir: str, sample_orders: i
     return row
 
 
+def run_job_from_csv(spark: SparkSession, csv_dir: str, output_dir: str, forest: ForestSettings = ForestSettings(),
+                     files: dict[str, str] | None = None) -> DataFrame:
+    """Run the whole job on a folder of CSV files and return an account of every column that was loaded."""
+    work = fresh_dir(spark, "job")
+    run_job(spark, csv_dir, output_dir, forest=forest, work_dir=work, fmt="csv", files=files)
+    return profile_columns(read_tables(spark, f"{work}/typed"))
+
+
 def exported_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Data rows (header excluded) of each exported report file."""
     parts = [
@@ -147,9 +156,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_dir")
     parser.add_argument("--sample-orders", type=int, default=None)
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--file", action="append", default=[], metavar="TABLE=NAME",
+                        help="file of a table that is not called after it; may be repeated")
     args = parser.parse_args(argv)
+    files = dict(pair.split("=", 1) for pair in args.file)
     spark = SparkSession.builder.getOrCreate()
-    run_job(spark, args.raw_dir, args.output_dir, args.sample_orders, fmt=args.format).show(truncate=False)
+    run_job(spark, args.raw_dir, args.output_dir, args.sample_orders, fmt=args.format,
+            files=files).show(truncate=False)
 
 
 if __name__ == "__main__":

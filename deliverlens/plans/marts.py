@@ -206,9 +206,20 @@ def hypothesis_mart(mart: DataFrame) -> DataFrame:
     )
 
 
+def order_outcomes(tables: SourceTables) -> DataFrame:
+    """The columns of ``order_mart`` that reports per item line need.  They do without products and payments, and the
+    item lines are only read for the order's main seller region."""
+    rows = order_routes(tables, of.PURCHASE, of.DELIVERED_AT, of.ESTIMATE, "order_status").join(
+        review_rollup(tables.order_reviews).drop("low_review_flag"), "order_id", "left")
+    return rows.select(
+        "order_id", "customer_state", of.delivery_days().alias("delivery_days"), is_delivered().alias("delivered_flag"),
+        of.late_flag().alias("late_flag"), *of.route_columns(), "review_score", of.low_review().alias("low_review_flag"),
+        of.purchase_month_col().alias("purchase_month"))
+
+
 def item_order_facts(enriched: DataFrame, mart: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each item line with its order's delivery, lateness, modal route and review outcome, plus
-    any ``extra`` mart columns.
+    any ``extra`` columns of ``mart`` (``order_mart`` or ``order_outcomes``).
 
     Null outcomes when the order has no row.  Item-weighted reports group this table, so a
     three-line order weighs three.  The output is partitioned by ``order_id``.

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deliverlens.functions.frames import stack_rows
+
 TIMESTAMP = T.TimestampNTZType()
 
 # Columns every source table must carry, with the types the library computes on.
@@ -81,8 +83,15 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
-# CSV text that a spreadsheet export uses for a missing value.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+# CSV fields that stand for a missing value, in exactly this form.
+CSV_NULL_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+    "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# Tables with text that people typed, which can hold line breaks.  A CSV file of these is read in one task, so large
+# ones should come as folders of several files; the others hold only ids, codes, numbers and times.
+FREE_TEXT_TABLES = ("order_reviews", "customers", "sellers", "products", "category_translation")
 
 
 @dataclass(frozen=True)
@@ -126,11 +135,17 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def _null_csv_tokens(df: DataFrame) -> DataFrame:
     tokens = list(CSV_NULL_TOKENS)
     return df.select(*[
-        F.when(F.trim(F.col(c)).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
+        F.when(~F.col(c).isin(tokens), F.col(c)).alias(c)
         for c in df.columns
     ])
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """What ends the header line.  Told this, Spark leaves the line breaks inside quoted text as they are."""
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    return "\r\n" if header and header["value"].endswith("\r") else "\n"
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                multiline_csv: bool = False) -> DataFrame:
     """Read one source table and conform it to its declared schema.
@@ -147,6 +162,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
             df = _null_csv_tokens(
                 spark.read.option("header", True).option("multiLine", multiline_csv)
                 .option("quote", '"').option("escape", '"').option("inferSchema", False)
+                .options(**({"lineSep": _line_end(spark, path)} if multiline_csv else {}))
                 .csv(path)
             )
         else:
@@ -158,20 +174,55 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     return conform(df, SCHEMAS[name])
 
 
-def table_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
-    return f"{source_dir.rstrip('/')}/{name}.{fmt}"
+def table_path(source_dir: str, name: str, fmt: str = "parquet",
+               files: dict[str, str] | None = None) -> str:
+    return f"{source_dir.rstrip('/')}/{(files or {}).get(name, f'{name}.{fmt}')}"
 
 
 def read_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                multiline_csv: tuple[str, ...] = ("order_reviews",)) -> SourceTables:
-    """Read all eight source tables from ``source_dir`` (``<name>.parquet`` or ``<name>.csv``).
+                multiline_csv: tuple[str, ...] = FREE_TEXT_TABLES,
+                files: dict[str, str] | None = None) -> SourceTables:
+    """Read all eight source tables from ``source_dir`` (``<name>.parquet`` or ``<name>.csv``, or the file
+    that ``files`` gives for a table).
 
     Every path is resolved before any table is returned, so a missing source stops the job
     before anything downstream runs or writes.
     """
     tables = {
-        name: read_table(spark, table_path(source_dir, name, fmt), name, fmt,
+        name: read_table(spark, table_path(source_dir, name, fmt, files), name, fmt,
                          multiline_csv=name in multiline_csv)
         for name in TABLE_NAMES
     }
     return SourceTables(**tables)
+
+
+def profile_columns(tables: SourceTables) -> DataFrame:
+    """An account of every column of every table: rows, nulls, distinct values, and for text columns the total number
+    of characters.
+
+    Each table is read once: its values are counted per column, so equal ones are merged before they are shuffled, and
+    no column's values are held together.
+    """
+    profiles = []
+    for name, table in tables.items():
+        values = []
+        for field in table.schema.fields:
+            text = isinstance(field.dataType, T.StringType)
+            # Adding zero makes a negative zero an ordinary one.
+            value = F.col(field.name) + F.lit(0.0) if isinstance(field.dataType, T.DoubleType) else F.col(field.name)
+            values.append(F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"),
+                                   F.lit(text).alias("is_text")))
+        counts = table.select(F.explode(F.array(*values)).alias("_v")).select("_v.*") \
+            .groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+        # A column of an empty table has a row as well.
+        empty = table.sparkSession.range(1).select(F.explode(F.array(*[F.struct(
+            F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
+            F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+            for f in table.schema.fields])).alias("_v")).select("_v.*")
+        profiles.append(counts.unionByName(empty).groupBy("column_name", "is_text").agg(
+            F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.coalesce(F.sum(F.length("value") * F.col("n")), F.lit(0)).alias("_characters"),
+        ).select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values",
+                 F.when(F.col("is_text"), F.col("_characters")).alias("characters")))
+    return stack_rows(profiles)
