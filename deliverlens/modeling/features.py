@@ -1,14 +1,15 @@
 """The low-review model frame and its preprocessing: z-scored numbers and one-hot text levels.
 
 Fitting only gathers small statistics to the driver -- ten means and deviations and the level
-counts of four low-cardinality text features (regions, route labels, categories) -- and turns
-them into column expressions, so transforming a frame of any size stays a JVM-side projection.
+counts of four text features (regions, route labels, categories) -- and turns them into column
+expressions and small lookup tables, so transforming a frame of any size stays in the JVM.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +23,6 @@ FEATURES = NUMERIC_FEATURES + TEXT_FEATURES
 
 RARE_LEVEL_MIN_ROWS = 20
 INFREQUENT = "infrequent"
-# The text features are regions, route labels and categories.  Their levels are gathered to the
-# driver and become literal lookups, so their number is checked against this bound.
-MAX_LEVELS = 10000
 FEATURES_COL = "features"
 
 
@@ -125,33 +123,37 @@ class Preprocessor:
         return self.numeric + [
             f"{f}={v}" for f in TEXT_FEATURES for v in self.columns[f]]
 
-    def level_index(self, feature: str) -> Column:
-        """Position of the row's level among the feature's encoded columns: rare levels map to
-        the shared 'infrequent' column, unseen levels to null (an all-zero encoding)."""
-        columns = self.columns[feature]
-        lookup = {v: i for i, v in enumerate(columns) if v != INFREQUENT}
-        for v in self.rare.get(feature, []):
-            lookup[v] = columns.index(INFREQUENT)
-        if not lookup:
-            return F.lit(None).cast("int")
-        table = F.create_map(*[x for k, i in lookup.items() for x in (F.lit(k), F.lit(i))])
-        return F.try_element_at(table, F.col(feature).cast("string"))
+    def scaled(self) -> list[Column]:
+        """The numeric inputs."""
+        return [(F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(self.scales[c]) for c in self.numeric]
+
+    def with_level_values(self, df: DataFrame, values: dict[str, list], name: str) -> DataFrame:
+        """``df`` with a column ``name`` + feature per text feature: of ``values[feature]``, which has one value per encoded
+        column, that of the row's level.  Rare levels share the 'infrequent' column; unseen ones give null.
+
+        The levels are joined as a table, which Spark broadcasts while it is small, so their number has no limit.
+        """
+        for feature in TEXT_FEATURES:
+            columns, rare = self.columns[feature], self.rare.get(feature, [])
+            known = {level: value for level, value in zip(columns, values[feature], strict=True)
+                     if level != INFREQUENT or not rare}
+            known |= dict.fromkeys(rare, values[feature][-1] if rare else None)
+            table = df.sparkSession.createDataFrame(pa.table({
+                "_level": pa.array(list(known), pa.string()), f"{name}{feature}": pa.array(list(known.values()), pa.float64())}))
+            df = df.join(table, F.col(feature).cast("string") == F.col("_level"), "left").drop("_level")
+        return df
 
     def indexed(self, df: DataFrame) -> DataFrame:
-        """``df`` with one level-index column per text feature, which ``input_columns`` reads."""
-        return df.select("*", *[self.level_index(f).alias(f"_idx_{f}") for f in TEXT_FEATURES])
+        """``df`` with the position of the row's level per text feature, which ``input_columns`` reads."""
+        return self.with_level_values(df, {f: list(range(len(self.columns[f]))) for f in TEXT_FEATURES}, "_idx_")
 
     def input_columns(self) -> list[Column]:
         """The model inputs as column expressions over ``indexed(df)``, in ``terms()`` order."""
-        scaled = [
-            (F.col(c).cast("double") - F.lit(self.means[c])) / F.lit(self.scales[c])
-            for c in self.numeric
-        ]
         onehot = [
             F.coalesce((F.col(f"_idx_{f}") == F.lit(i)).cast("double"), F.lit(0.0))
             for f in TEXT_FEATURES for i in range(len(self.columns[f]))
         ]
-        return scaled + onehot
+        return self.scaled() + onehot
 
     def transform(self, df: DataFrame) -> DataFrame:
         inputs = self.input_columns()
@@ -162,21 +164,17 @@ class Preprocessor:
 
 
 def fit_preprocessor(train: DataFrame, min_rows: int = RARE_LEVEL_MIN_ROWS,
-                     max_levels: int = MAX_LEVELS,
                      numeric: list[str] = NUMERIC_FEATURES) -> Preprocessor:
-    """Fit scaling and encoding on ``train``.  Only the means and deviations and the level
-    counts reach the driver; more than ``max_levels`` levels is refused rather than gathered."""
+    """Fit scaling and encoding on ``train``.  The means, the deviations and the level counts reach the driver, about as
+    many values as the model has coefficients."""
     stats = scaling_stats(train, numeric).collect()
-    levels = level_counts(train, min_rows).limit(max_levels + 1).collect()
-    if len(levels) > max_levels:
-        raise ValueError(f"text features have more than {max_levels} levels; "
-                         "they are meant to be regions, route labels and categories")
+    levels = level_counts(train, min_rows).collect()
     columns: dict[str, list[str]] = {f: [] for f in TEXT_FEATURES}
     rare: dict[str, list[str]] = {f: [] for f in TEXT_FEATURES}
     for row in levels:
         if row["encoded_as"] == INFREQUENT and row["rows"] < min_rows:
             rare[row["feature"]].append(row["level"])
-        elif row["level"] not in columns[row["feature"]]:
+        else:
             columns[row["feature"]].append(row["level"])
     for f in TEXT_FEATURES:
         columns[f] = sorted(columns[f]) + ([INFREQUENT] if rare[f] else [])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -176,6 +177,25 @@ def test_risk_ranks_are_gapless_and_follow_probability(frame):
         assert (before.probability, after.order_id) >= (after.probability, before.order_id)
 
 
-def test_too_many_levels_are_refused(frame):
-    with pytest.raises(ValueError, match="levels"):
-        features.fit_preprocessor(frame, max_levels=5)
+def test_many_levels_keep_the_fit_exact(spark):
+    # 3,000 categories, each seen by chance with its own share of low reviews.
+    rng = np.random.default_rng(5)
+    category, state = rng.integers(0, 3000, 90_000), rng.integers(0, 27, 90_000)
+    label = (rng.random(90_000) < 0.1 + 0.3 * (category % 7 == 0) + 0.2 * (state == 3)).astype(int)
+    delay = rng.normal(size=90_000) + label
+    zero = {name: np.zeros(90_000) for name in features.NUMERIC_FEATURES}
+    frame = spark.createDataFrame(pd.DataFrame(zero | {
+        "delay_days": delay, "order_id": np.arange(90_000).astype(str), "customer_state": state.astype(str), "seller_state": "x",
+        "same_state": "same_state", "primary_category": category.astype(str), "label": label}))
+    fitted = models.fit_logistic(frame)
+    pre = fitted.preprocessor
+    assert len(fitted.coefficients) > 2500
+    # At the minimum, the slope of the objective is zero for every single level.
+    scored = fitted.score(frame, keep=("customer_state", "primary_category")).toPandas()
+    weight = np.where(scored["label"] == 1, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
+    scored["miss"] = weight * (scored["probability"] - scored["label"])
+    coefficient = dict(zip(pre.terms(), fitted.coefficients))
+    for feature in ("customer_state", "primary_category"):
+        level = scored[feature].where(~scored[feature].isin(pre.rare[feature]), features.INFREQUENT)
+        for name, miss in scored.groupby(level)["miss"].sum().items():
+            assert miss + coefficient[f"{feature}={name}"] == pytest.approx(0, abs=1e-4)
