@@ -102,9 +102,12 @@ def referential_integrity_audit(tables: SourceTables) -> DataFrame:
 
 def item_checks(tables: SourceTables) -> DataFrame:
     """Every item line with ``reason``: 'missing_order', else 'missing_product', else
-    'missing_seller' when that parent row is absent (a null key fails), null when clean."""
+    'missing_seller' when that parent row is absent (a null key fails), null when clean.
+
+    Parent keys are unique, as everywhere in the marts; grouping them again would keep Spark from splitting
+    the lines of the largest seller over several tasks."""
     def present(df: DataFrame, key: str, flag: str) -> DataFrame:
-        return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        return df.select(key).where(F.col(key).isNotNull()).withColumn(flag, F.lit(True))
 
     checked = (
         tables.order_items
