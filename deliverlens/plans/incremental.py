@@ -4,22 +4,36 @@ The stored mart keeps, beside every order's row, a fingerprint of all source row
 that row: the order itself, its customer record, and its item (with the product's category and
 the seller's region), payment and review rows, repeats included.  A merge recomputes only the
 fingerprints -- per-order sums of row hashes, one grouped pass over each child table with no
-modes, durations or flags -- finds the orders whose fingerprint is new or different, rebuilds
-the mart rows of just those orders, and writes a new version of the table: untouched rows are
-carried over as they are.  Running the merge again without new input finds no changed order.
+modes, durations or flags -- finds the orders whose fingerprint is new or different and rebuilds
+the mart rows of just those orders.
+
+The stored mart is dealt into buckets by a hash of ``order_id``.  A merge writes new files for the
+buckets that hold a changed order and leaves the files of all others alone; without a change it
+writes nothing.  A snapshot, written last, lists the folder of every bucket, so readers see a merge
+as a whole or not at all, and one that was cut off leaves the mart as it was::
+
+    <path>/data/<write>/_bucket=<n>/...     rows of the buckets that one build or merge wrote
+    <path>/snapshots/<number>-<write>/...   bucket and the write that holds it
 """
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverlens.functions.columns import EXACT_TIMES
 from deliverlens.plans.marts import items_enriched, order_mart
 from deliverlens.session import fresh_dir, store
+from deliverlens.sources.sinks import committed_subfolders
 from deliverlens.sources.tables import SourceTables
 
 FINGERPRINT = "_fingerprint"
+BUCKET = "_bucket"
+# Aim at buckets of a few hundred MB.
+BUCKETS = 64
 MERGED_COLUMNS = ["order_id", "order_status", "items_count", "item_revenue", "payment_value",
                   "review_score", "late_flag", "total_gmv", "purchase_month"]
 
@@ -55,38 +69,76 @@ def fingerprints(tables: SourceTables) -> DataFrame:
     return joined.select("order_id", F.sha2(F.to_json(F.struct(*pieces)), 256).alias(FINGERPRINT))
 
 
-def build_stored_mart(spark: SparkSession, tables: SourceTables, path: str) -> DataFrame:
-    """Write the full mart with fingerprints to ``path`` and return the stored table."""
+def _snapshot(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """Number of the latest complete snapshot, and the write that holds each bucket."""
+    numbers = {int(name.split("-")[0]): name for name in committed_subfolders(spark, f"{path}/snapshots", "")}
+    if not numbers:
+        raise FileNotFoundError(f"no stored mart at {path}")
+    rows = spark.read.parquet(f"{path}/snapshots/{numbers[max(numbers)]}").collect()
+    return max(numbers), {row["bucket"]: row["write"] for row in rows}
+
+
+def _write_buckets(rows: DataFrame, path: str, number: int, writes: dict[int, str], touched: list[int]) -> None:
+    """Store ``rows``, which fill the ``touched`` buckets, and publish a snapshot in which they replace the old ones."""
+    write, spark = uuid.uuid4().hex, rows.sparkSession
+    in_bucket = F.pmod(F.xxhash64("order_id"), F.lit(len(writes))).cast("int")
+    rows.withColumn(BUCKET, in_bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/data/{write}")
+    filled = {row[BUCKET] for row in spark.read.parquet(f"{path}/data/{write}").select(BUCKET).distinct().collect()}
+    writes = writes | {bucket: write if bucket in filled else "" for bucket in touched}
+    snapshot = pa.table({"bucket": pa.array(list(writes), pa.int32()), "write": pa.array(list(writes.values()), pa.string())})
+    spark.createDataFrame(snapshot).coalesce(1).write.parquet(f"{path}/snapshots/{number}-{write}")
+
+
+def _read_buckets(spark: SparkSession, path: str, writes: dict[int, str], buckets: list[int]) -> DataFrame | None:
+    files = [f"{path}/data/{writes[bucket]}/{BUCKET}={bucket}" for bucket in buckets if writes[bucket]]
+    return spark.read.parquet(*files) if files else None
+
+
+def read_stored_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The mart stored at ``path`` as of its latest snapshot, with fingerprints."""
+    _, writes = _snapshot(spark, path)
+    stored = _read_buckets(spark, path, writes, list(writes))
+    return stored if stored is not None else spark.read.parquet(f"{path}/empty")
+
+
+def build_stored_mart(spark: SparkSession, tables: SourceTables, path: str, buckets: int = BUCKETS) -> DataFrame:
+    """Write the full mart with fingerprints to ``path`` in ``buckets`` and return the stored table."""
     mart = order_mart(tables).join(fingerprints(tables), "order_id")
-    mart.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # Gives the columns of a mart without orders.
+    mart.limit(0).write.mode("errorifexists").parquet(f"{path}/empty")
+    _write_buckets(mart, path, 0, dict.fromkeys(range(buckets), ""), list(range(buckets)))
+    return read_stored_mart(spark, path)
 
 
-def merge_into(spark: SparkSession, stored: DataFrame, tables: SourceTables,
-               new_path: str) -> DataFrame:
-    """Upsert ``stored`` (a mart with fingerprints) against the current ``tables``: insert new
-    orders, replace orders whose inputs changed, keep the rest; write the result to
-    ``new_path`` and return it.
+def merge_into(spark: SparkSession, path: str, tables: SourceTables) -> DataFrame:
+    """Upsert the mart stored at ``path`` against the current ``tables``: insert new orders, replace
+    orders whose inputs changed, keep the rest; return the stored mart after it.
 
     Orders missing from ``tables`` stay as stored; an order is never deleted.
     """
     # Both are used several times below, so they are computed once and stored.
     work = fresh_dir(spark, "merge")
+    number, writes = _snapshot(spark, path)
     current = store(fingerprints(tables), f"{work}/fingerprints")
-    changed = store(current.join(stored.select("order_id", FINGERPRINT),
+    changed = store(current.join(read_stored_mart(spark, path).select("order_id", FINGERPRINT),
                                  ["order_id", FINGERPRINT], "left_anti").select("order_id"),
                     f"{work}/changed")
+    touched = [row[0] for row in changed.select(
+        F.pmod(F.xxhash64("order_id"), F.lit(len(writes))).cast("int")).distinct().collect()]
+    if not touched:
+        return read_stored_mart(spark, path)
     affected = tables.with_tables(
         market_orders=tables.market_orders.join(changed, "order_id", "left_semi"),
         order_items=tables.order_items.join(changed, "order_id", "left_semi"),
         order_payments=tables.order_payments.join(changed, "order_id", "left_semi"),
         order_reviews=tables.order_reviews.join(changed, "order_id", "left_semi"),
     )
-    rebuilt = order_mart(affected).join(current, "order_id")
-    kept = stored.join(changed, "order_id", "left_anti")
-    merged = kept.unionByName(rebuilt.select(*stored.columns))
-    merged.write.mode("errorifexists").parquet(new_path)
-    return spark.read.parquet(new_path)
+    merged = order_mart(affected).join(current, "order_id")
+    stored = _read_buckets(spark, path, writes, touched)
+    if stored is not None:
+        merged = stored.join(changed, "order_id", "left_anti").unionByName(merged)
+    _write_buckets(merged, path, number + 1, writes, touched)
+    return read_stored_mart(spark, path)
 
 
 def changed_orders(stored: DataFrame, tables: SourceTables) -> DataFrame:

@@ -47,7 +47,29 @@ def test_a_merge_sees_a_change_of_a_microsecond(spark, scratch):
     stored = incremental.build_stored_mart(spark, source("2022-03-10 00:00:00"), f"{scratch}/first")
     moved = source("2022-03-10 00:00:00.000001")
     assert not stored.first()["late_flag"]
-    assert incremental.merge_into(spark, stored, moved, f"{scratch}/second").first()["late_flag"]
+    assert incremental.merge_into(spark, f"{scratch}/first", moved).first()["late_flag"]
+
+
+def test_a_merge_writes_only_buckets_with_changed_orders(spark, scratch):
+    def source(reviewed, names="abcdefghij"):
+        return tables(spark, market_orders=[order(name) for name in names], order_items=[item(name) for name in names],
+                      order_reviews=[review(reviewed)])
+
+    def files():
+        return set(incremental.read_stored_mart(spark, path).inputFiles())
+
+    path = f"{scratch}/mart"
+    incremental.build_stored_mart(spark, source("none"), path, buckets=5)
+    before = files()
+    assert len(before) > 2
+    merged = incremental.merge_into(spark, path, source("c"))
+    assert {r.order_id for r in merged.where("review_score is not null").collect()} == {"c"} and merged.count() == 10
+    after = files()
+    assert len(before - after) == len(after - before) == 1
+    assert incremental.merge_into(spark, path, source("c")).count() == 10 and files() == after
+    # A made-up write that died before its snapshot was complete changes nothing.
+    os.makedirs(f"{path}/snapshots/9-cut-off")
+    assert incremental.merge_into(spark, path, source("c", "k")).count() == 11
 
 
 def test_a_report_keeps_edge_spaces_and_plain_numbers(spark, scratch):
