@@ -7,6 +7,9 @@ below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +34,10 @@ from deliverlens.plans import (
     reconciliation,
     reports,
 )
-from deliverlens.session import fresh_dir, store
+from deliverlens.session import fresh_dir, shared_root, store
+from deliverlens.sources.sinks import committed_writes, file_versions
 from deliverlens.streaming import jobs as streams
-from deliverlens.sources.tables import SourceTables, read_tables
+from deliverlens.sources.tables import TABLE_NAMES, SourceTables, read_tables, table_path
 
 
 def _tables(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -336,12 +340,34 @@ def logistic_model(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, models.fit_logistic(_stored_frame(spark, source_dir)))
 
 
+def _holdouts(spark: SparkSession, source_dir: str) -> str:
+    """Folder for the models trained on exactly the present files of ``source_dir``."""
+    files = [line for name in TABLE_NAMES for line in file_versions(spark, table_path(source_dir, name))]
+    return f"{shared_root(spark)}/deliverlens/holdouts/{hashlib.sha256(repr(files).encode()).hexdigest()}"
+
+
+def _train_holdout(spark: SparkSession, source_dir: str, holdout_dir: str | None = None) -> models.Holdout:
+    folder = holdout_dir or f"{_holdouts(spark, source_dir)}/{uuid.uuid4().hex}"
+    return models.score_holdout(_stored_frame(spark, source_dir), folder=folder)
+
+
+def _trained_holdout(spark: SparkSession, source_dir: str, holdout_dir: str | None) -> models.Holdout:
+    """The models in ``holdout_dir``, or those that an earlier query trained on the same files; trained only if there
+    are none."""
+    if holdout_dir:
+        return models.load_holdout(spark, holdout_dir)
+    # The scores are stored last, so a folder that has them is complete.
+    folder = _holdouts(spark, source_dir)
+    complete = sorted(name for name, _ in committed_writes(spark, folder, "*/scores"))
+    return models.load_holdout(spark, f"{folder}/{complete[0]}") if complete else _train_holdout(spark, source_dir)
+
+
 def score_holdout(spark: SparkSession, source_dir: str, holdout_dir: str | None = None) -> DataFrame:
     """Both models fitted on the training rows; every test row's class and probability per model.
 
-    With ``holdout_dir`` the models, split and scores are stored there for the functions below.
+    The models, split and scores are stored for the functions below, in ``holdout_dir`` if given.
     """
-    return models.score_holdout(_stored_frame(spark, source_dir), folder=holdout_dir).scores
+    return _train_holdout(spark, source_dir, holdout_dir).scores
 
 
 def forest_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,28 +382,19 @@ def permutation_importance(spark: SparkSession, source_dir: str,
                            holdout_dir: str | None = None) -> DataFrame:
     """Accuracy lost when each raw feature is shuffled, for the model with the best ROC area.
 
-    Uses the models and test rows that ``score_holdout`` stored in ``holdout_dir``; without one
-    the models are trained first.
+    Uses the models and test rows that ``score_holdout`` stored, in ``holdout_dir`` or for the same source files.
     """
-    holdout = models.load_holdout(spark, holdout_dir) if holdout_dir else \
-        models.score_holdout(_stored_frame(spark, source_dir))
-    return evaluation.importance_of_best(holdout)
+    return evaluation.importance_of_best(_trained_holdout(spark, source_dir, holdout_dir))
 
 
 def low_review_risk_scoring(spark: SparkSession, source_dir: str,
                             holdout_dir: str | None = None) -> DataFrame:
     """Every model-frame order scored by the forest and ranked by low-review risk (stored).
 
-    Uses the forest that ``score_holdout`` stored in ``holdout_dir``; without one it is trained
-    first.
+    Uses the forest that ``score_holdout`` stored, in ``holdout_dir`` or for the same source files.
     """
-    frame = _stored_frame(spark, source_dir)
-    if holdout_dir:
-        forest = models.load_holdout(spark, holdout_dir).models[models.FOREST]
-    else:
-        parts = models.stored_split(frame)
-        forest = models.fit_forest(parts.where(F.col("split") == "train").drop("split"))
-    return store(models.risk_scores(frame, forest), fresh_dir(spark, "low_review_risk_scores"))
+    forest = _trained_holdout(spark, source_dir, holdout_dir).models[models.FOREST]
+    return store(models.risk_scores(_frame(spark, source_dir), forest), fresh_dir(spark, "low_review_risk_scores"))
 
 
 def open_order_review_risk(spark: SparkSession, source_dir: str) -> DataFrame:

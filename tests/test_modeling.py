@@ -199,3 +199,20 @@ def test_many_levels_keep_the_fit_exact(spark):
         level = scored[feature].where(~scored[feature].isin(pre.rare[feature]), features.INFREQUENT)
         for name, miss in scored.groupby(level)["miss"].sum().items():
             assert miss + coefficient[f"{feature}={name}"] == pytest.approx(0, abs=1e-4)
+
+
+def test_later_queries_use_the_models_trained_on_the_same_files(spark, data_dir, monkeypatch):
+    source = f"{data_dir}/sf0.001"
+    scores = entrypoints.score_holdout(spark, source)
+
+    def train_again(*_, **__):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(models, "fit_forest", train_again)
+    monkeypatch.setattr(models, "fit_logistic", train_again)
+    assert entrypoints.permutation_importance(spark, source).count() == len(features.FEATURES)
+    ranked = entrypoints.low_review_risk_scoring(spark, source).select("order_id", "probability")
+    forest = scores.where(F.col("model") == models.FOREST).select("order_id", "probability")
+    assert ranked.join(forest, ["order_id", "probability"]).count() == forest.count() > 0
+    with pytest.raises(AssertionError, match="trained again"):
+        entrypoints.permutation_importance(spark, f"{data_dir}/odd")
