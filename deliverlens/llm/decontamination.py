@@ -11,7 +11,8 @@ can hold a phrase, so everything else is indexed as one separator.  This loses n
 little to sort.
 
 The benchmark is read in blocks of at most ``BLOCK_CHARS`` characters; a larger one takes one pass
-over the documents for each block, and no task ever holds more than a block.
+over the documents for each block.  What a pass finds is stored before the next one starts and its block is
+released, so neither a task nor the driver ever holds more than one block.
 
 Defined results: null texts and texts without words have no words and no spans; null benchmark texts
 have no phrases; items without an id mark words but are not listed; repeated items are listed once;
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deliverlens.llm.words import Texts, Words, find_words, text_chunks
+from deliverlens.session import fresh_dir, store
 
 WINDOW = 13
 BLOCK_CHARS = 4_000_000
@@ -235,7 +237,11 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     columns = list(marked.columns)
     results = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct(
         [(name, pa.int64()) for name in SPAN.names]))), ("items", pa.list_(pa.string()))])
+    folder, sent = fresh_dir(docs.sparkSession, "benchmark"), None
     for number, (ids, texts) in enumerate(_blocks(benchmark, item_col, text_col)):
+        if sent is not None:
+            marked = store(marked, f"{folder}/{number}")
+            sent.destroy()
         sent = docs.sparkSession.sparkContext.broadcast(Phrases(ids, texts, window))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent, number=number) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ can write to will do.
 *Reading.*  Archives may be plain or made of gzip members.  A record must start with a version line, have
 a header with its length, end in two line breaks and match its payload digest.  Where that fails, the
 reader looks for the next gzip member or version line, goes on from there, and reports the bytes between
-as a gap.  One task holds one archive at a time; Spark reads files of up to 2 GB this way, and
+as a gap.  Of a gzip member that is damaged or cut off, all whole records up to the damage are kept.  One task holds one archive at a time; Spark reads files of up to 2 GB this way, and
 ``RECORDS_PER_FILE`` keeps those written here far smaller.
 
 Defined results: null HTML is an empty payload; rows that share the largest id of their payload are all
@@ -32,6 +32,8 @@ RECORDS_PER_FILE = 2000
 BREAK = b"\r\n\r\n"
 VERSION = re.compile(rb"^WARC/1\.[01]\r\n", re.MULTILINE)
 MEMBER = b"\x1f\x8b\x08"
+# Gzip data is unpacked in pieces of this many bytes.
+PIECE = 1 << 14
 
 RECORD_TYPE = ("archive string, offset long, length long, gap string, record_id string, "
                "record_type string, refers_to string, payload_bytes long, payload_digest string, "
@@ -122,6 +124,26 @@ def _plain_records(data: bytes) -> Iterator[dict]:
         at = end
 
 
+def _unpack(data: bytes, at: int) -> tuple[bytes, list[tuple[int, int]], str | None]:
+    """What the gzip member at ``at`` holds, as far as it can be unpacked; the places in ``data`` up to which a number of
+    bytes came out; and what is wrong with the member.  The last place is the end of what was read."""
+    member, parts, size, places, step = zlib.decompressobj(wbits=31), [], 0, [(at, 0)], PIECE
+    while at < len(data) and not member.eof:
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[at:at + step]))
+        except zlib.error:
+            if step == 1:
+                return b"".join(parts), places, "damaged member"
+            # Go on byte by byte, to get what comes before the damage.
+            member, step = before, 1
+            continue
+        at = min(at + step, len(data)) - len(member.unused_data)
+        size += len(parts[-1])
+        places.append((at, size))
+    return b"".join(parts), places, None if member.eof else "member without end"
+
+
 def read_records(data: bytes) -> Iterator[dict]:
     """Every record and every gap of an archive, in order.  Within gzip members, ``offset`` and
     ``length`` are those of the member."""
@@ -130,20 +152,20 @@ def read_records(data: bytes) -> Iterator[dict]:
         return
     at = 0
     while at < len(data):
-        member = zlib.decompressobj(wbits=31)
-        try:
-            content = member.decompress(data[at:] if at else data)
-            end = len(data) - len(member.unused_data)
-            reason = None if member.eof else "member without end"
-        except zlib.error:
-            reason = "damaged member"
+        content, places, reason = _unpack(data, at)
+        end, whole = places[-1][0], 0
+        for record in _plain_records(content):
+            if reason and "gap" in record:
+                break
+            whole = record["offset"] + record["length"]
+            yield record | {"offset": at, "length": end - at}
         if reason:
-            later = data.find(MEMBER, at + 1)
+            # The gap starts behind the last piece that whole records used up.
+            start = max(place for place, size in places if size <= whole)
+            later = data.find(MEMBER, max(start, at + 1))
             end = later if later >= 0 else len(data)
-            yield {"offset": at, "length": end - at, "gap": reason}
-        else:
-            for record in _plain_records(content):
-                yield record | {"offset": at, "length": end - at}
+            if end > start:
+                yield {"offset": start, "length": end - start, "gap": reason}
         at = end
 
 

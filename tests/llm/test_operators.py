@@ -6,6 +6,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -117,9 +118,36 @@ def test_damaged_archives_lose_only_the_damaged_record(pack):
     damaged[len(damaged) // 2] ^= 0xFF
     data = b"".join([parts[0], bytes(damaged), parts[2], parts[3][:-6]])
     records = list(warc.read_records(data))
-    assert [r["payload"][:1] for r in records if "gap" not in r] == [b"A", b"C"]
-    gaps = [(r["offset"], r["length"]) for r in records if "gap" in r]
-    assert gaps == [(len(parts[0]), len(parts[1])), (sum(map(len, parts[:3])), len(parts[3]) - 6)]
+    gaps = [(r["offset"], r["offset"] + r["length"]) for r in records if "gap" in r]
+    second, third = len(parts[0]), len(parts[0]) + len(parts[1])
+    payloads = [r["payload"][:1] for r in records if "gap" not in r]
+    if pack is bytes:
+        assert payloads == [b"A", b"C"] and gaps == [(second, third), (third + len(parts[2]), len(data))]
+    else:
+        # A gzip member that lacks the end of its checksum still gives its record.
+        assert payloads == [b"A", b"C", b"D"]
+        assert [second <= start < end == third for start, end in gaps] == [True]
+
+
+def test_a_cut_off_stream_gives_its_whole_records():
+    choose = random.Random(6)
+    records = [_record(choose.randbytes(3000)) for _ in range(40)]
+    data = gzip.compress(b"".join(records))
+    found = list(warc.read_records(data[:-6]))
+    assert len(found) == 40 and not any("gap" in r for r in found)
+    found = list(warc.read_records(data[:len(data) // 2]))
+    assert [("gap" in r) for r in found] == [False] * (len(found) - 1) + [True] and 18 <= len(found) <= 21
+    assert found[-1]["offset"] + found[-1]["length"] == len(data) // 2 and found[-1]["length"] < 2 * warc.PIECE
+
+
+def test_reading_time_grows_with_the_number_of_members():
+    member = gzip.compress(_record(b"x" * 50))
+    seconds = []
+    for count in (1000, 8000):
+        start = time.process_time()
+        assert sum("gap" not in r for r in warc.read_records(member * count)) == count
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 20 * seconds[0]
 
 
 def test_toxicity_of_held_out_texts(spark):
