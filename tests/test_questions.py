@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from builders import customer, item, order, review, seller, tables
+from builders import customer, item, order, payment, review, seller, tables
 from deliverlens.plans import marts, questions
 
 
@@ -55,3 +55,24 @@ def test_orders_of_several_sellers(hypothesis):
     assert _rows(questions.seller_complexity(hypothesis)) == [
         ("multi_seller", 1, 0.0, 1.0, 12.0),
         ("single_seller", 3, round(2 / 3, 6), round(1 / 3, 6), round(20 / 3, 6))]
+
+
+@pytest.fixture(scope="module")
+def metrics(spark):
+    # a and b go to SP after 4 and 14 days, b late; c has no items, no score and no region.  d and e do not count.
+    orders = [order("a"), order("b", delivered="2022-03-15 10:00:00"), order("c", "c2"), order("d", status="shipped"),
+              order("e", delivered=None)]
+    source = tables(spark, market_orders=orders, order_items=[item("a"), item("b", freight=6.0), item("d"), item("e")],
+                    order_payments=[payment("a", installments=3)], customers=[customer(), customer("c2", state=None)],
+                    order_reviews=[review("a", "ra", 5), review("b", "rb", 1), review("b", "rc", 3), review("c", "rd", None)])
+    return marts.order_metrics_mart(source).cache()
+
+
+def test_deliveries_by_region(metrics):
+    assert _rows(questions.delivery_by_state(metrics)) == [("SP", 2, 9.0, 0.5, 4.0), (None, 1, 4.0, 0.0, None)]
+
+
+def test_low_reviews_against_others(metrics):
+    # A mean score of exactly 2 is low.
+    assert _rows(questions.review_risk_profile(metrics)) == [
+        (0, 1, 4.0, -4.583333, 1.0, 1.0, 10.0, 2.0, 3.0), (1, 1, 14.0, 5.416667, 1.0, 1.0, 10.0, 6.0, None)]
