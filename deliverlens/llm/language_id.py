@@ -4,39 +4,43 @@ Every language has an interpolated Kneser-Ney model of ``ORDER`` characters, cou
 texts.  A text gets the language whose model needs the fewest bits per character.  Texts are read as
 lower-case letters with one blank between words.
 
-The models are kept in hash arrays, sorted by the hash of the character sequence, with one column of log
-probabilities per language; a small table of bucket starts makes a lookup a step or two.  Sequences that
-make up less than one part in ``PRUNE`` of a language's text are left out, so a language never needs more
-than ``PRUNE`` entries, whatever the size of the corpus.
+The counts of all sequences are stored as tables, a row per sequence with one value per language; nothing
+is left out of them.  The log probabilities of the most frequent sequences, at most ``FREQUENT_VALUES``
+numbers, are sent to every task in a hash array: sorted by the hash of the sequence, with a small table of
+bucket starts that makes a lookup a step or two.  The other sequences of a text, rare or never seen, get
+theirs from the stored tables by a join.  Where a sequence is looked up makes no difference to its
+probability.
 
 A prediction is ``accepted`` if the text costs no more bits per character than all but a
-``REJECTED`` share of training texts of that language.
+``REJECTED`` share of the training texts of that language.
 
 Defined results: a text that is null or has no letter gets ``und``, a score of 0 and is not accepted; so
 does every text if there is nothing to learn from; rows without a language or a text teach nothing;
-ties go to the language that sorts first.  Columns named like the results are replaced.
+ties go to the language that sorts first.  Columns named like the results are replaced.  Texts are told
+apart by a 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from deliverlens.llm.words import Texts, mix, text_chunks
+from deliverlens.session import fresh_dir, store
 
 ORDER = 4
-PRUNE = 1_000_000
 DISCOUNT = 0.75
 REJECTED = 0.001
-CALIBRATION_ROWS = 5000
+FREQUENT_VALUES = 4_000_000
 UNKNOWN = "und"
+# Probability of every symbol before any text is counted.
+UNIFORM = 1.0 / (1 << 12)
 _BITS = np.uint64(16)
 
 
@@ -93,90 +97,100 @@ class HashArray:
         return np.where((there == hashes) & (at < len(self.order)), at, -1)
 
 
-@dataclass
-class Counts:
-    """Counts of one length of sequence: a row per sequence and a column per language, and for every
-    context its total and its number of distinct continuations."""
+@dataclass(frozen=True)
+class Model:
+    """Fitted models of all ``languages``, with arrays of one value per language throughout.
 
-    keys: np.ndarray
-    count: np.ndarray
-    index: HashArray = field(init=False)
-    contexts: HashArray = field(init=False)
-    total: np.ndarray = field(init=False)
-    kinds: np.ndarray = field(init=False)
+    ``folder`` holds ``sequences-n``, the count of every sequence of n symbols, and ``contexts-n``, the total
+    and the number of distinct continuations of their first n - 1 symbols.  ``frequent`` finds the rows
+    of ``log_probability``; ``limits`` are the highest accepted bits per character.
+    """
 
-    def __post_init__(self) -> None:
-        self.index = HashArray(self.keys)
-        self.count = self.count[self.index.order]
-        context, place = np.unique(self.keys[self.index.order] >> _BITS, return_inverse=True)
-        total, kinds = (np.zeros((len(context), self.count.shape[1])) for _ in range(2))
-        np.add.at(total, place, self.count)
-        np.add.at(kinds, place, self.count > 0)
-        self.contexts = HashArray(context)
-        self.total, self.kinds = total[self.contexts.order], kinds[self.contexts.order]
+    languages: list[str]
+    folder: str
+    frequent: HashArray | None = None
+    log_probability: np.ndarray | None = None
+    limits: list[float] | None = None
 
 
-@dataclass
-class Model:
-    """Fitted models of all ``languages``, and the highest accepted bits per character of each."""
+def _context(order: int) -> Column:
+    """All symbols of ``key`` but the last."""
+    return F.shiftrightunsigned("key", 16) if order > 1 else F.lit(0).cast("long")
 
-    languages: list[str]
-    levels: list[Counts]
-    index: HashArray | None = None
-    log_probability: np.ndarray | None = None
-    limits: np.ndarray | None = None
-
-    def probability(self, keys: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Kneser-Ney probability of each sequence's last symbol after the others, by language."""
-        if order == 0:
-            return np.full((len(keys), len(self.languages)), 1.0 / (1 << 12))
-        shorter = keys & np.uint64((1 << (16 * (order - 1))) - 1)
-        lower = self.probability(shorter, order - 1)
-        level = self.levels[order - 1]
-        row, context = level.index.find(keys), level.contexts.find(keys >> _BITS)
-        count = np.where(row[:, None] >= 0, level.count[row], 0)
-        total = np.where(context[:, None] >= 0, level.total[context], 0)
-        kinds = np.where(context[:, None] >= 0, level.kinds[context], 0)
-        seen = (np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds * lower) / np.maximum(total, 1)
-        return np.where(total > 0, seen, lower)
-
-    def costs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text in each language, and the number of characters."""
-        text, keys = sequences(texts)
-        row = self.index.find(keys)
-        unseen, place = np.unique(keys[row < 0], return_inverse=True)
-        table = np.concatenate((self.log_probability,
-                                np.log2(self.probability(unseen)).astype(np.float32)))
-        row[row < 0] = len(self.log_probability) + place
-        size = np.bincount(text, minlength=len(texts))
-        bits = np.stack([np.bincount(text, table[row, i], len(texts)) for i in
-                         range(len(self.languages))], axis=1)
-        return -bits / np.maximum(size, 1)[:, None], size
-
-
-def build_model(languages: list[str], keys: np.ndarray, language: np.ndarray,
-                count: np.ndarray) -> Model:
-    """Model from the counts of the longest sequences; shorter ones count the distinct symbols that
-    precede them."""
-    levels: list[Counts] = []
+
+def _shorter(order: int) -> Column:
+    """All symbols of ``key`` but the first."""
+    return F.col("key").bitwiseAND(F.lit((1 << (16 * (order - 1))) - 1))
+
+
+def store_counts(counts: DataFrame, languages: list[str], folder: str) -> Model:
+    """Store the tables of a model.  ``counts`` has ``lang, key, n`` for the longest sequences; shorter ones
+    count the distinct symbols that precede them."""
+    def sums(value: Callable[[Column], Column]) -> Column:
+        return F.array(*[F.sum(value(F.get("count", F.lit(i)))) for i in range(len(languages))])
+
+    present = lambda n: (n > 0).cast("long")
+    level = counts.groupBy("key").agg(F.array(*[
+        F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]).alias("count"))
     for order in range(ORDER, 0, -1):
-        distinct, place = np.unique(keys, return_inverse=True)
-        table = np.zeros((len(distinct), len(languages)))
-        np.add.at(table, (place, language), count)
-        levels.insert(0, Counts(distinct, table))
-        row, language = np.nonzero(table)
-        keys = distinct[row] & np.uint64((1 << (16 * (order - 1))) - 1)
-        count = np.ones(len(keys))
-    model = Model(languages, levels)
-    longest = levels[-1]
-    model.index = longest.index
-    model.log_probability = np.log2(model.probability(longest.keys[longest.index.order])) \
-        .astype(np.float32)
-    return model
+        level = store(level, f"{folder}/sequences-{order}")
+        store(level.groupBy(_context(order).alias("context"))
+              .agg(sums(lambda n: n).alias("total"), sums(present).alias("kinds")), f"{folder}/contexts-{order}")
+        level = level.groupBy(_shorter(order).alias("key")).agg(sums(present).alias("count"))
+    return Model(languages, folder)
+
+
+def probabilities(keys: DataFrame, model: Model, order: int = ORDER) -> DataFrame:
+    """``(key, probability)``: the Kneser-Ney probability of the last symbol of each of the distinct ``keys``
+    after the others, in every language."""
+    read = keys.sparkSession.read.parquet
+    rows = keys.select("key", _context(order).alias("context"), _shorter(order).alias("shorter"))
+    if order == 1:
+        rows = rows.withColumn("lower", F.array_repeat(F.lit(UNIFORM), len(model.languages)))
+    else:
+        lower = probabilities(rows.select(F.col("shorter").alias("key")).distinct(), model, order - 1)
+        rows = rows.join(lower.toDF("shorter", "lower"), "shorter")
+    rows = rows.join(read(f"{model.folder}/sequences-{order}"), "key", "left") \
+        .join(read(f"{model.folder}/contexts-{order}"), "context", "left")
+
+    def smoothed(language: Column) -> Column:
+        lower, total = F.get("lower", language), F.get("total", language)
+        above = F.greatest(F.coalesce(F.get("count", language), F.lit(0)) - DISCOUNT, F.lit(0.0))
+        return F.when(total > 0, (above + DISCOUNT * F.get("kinds", language) * lower) / total).otherwise(lower)
+
+    every = F.sequence(F.lit(0), F.lit(len(model.languages) - 1))
+    return rows.select("key", F.transform(every, smoothed).alias("probability"))
+
+
+def _log_probabilities(keys: DataFrame, model: Model) -> DataFrame:
+    logs = F.transform("probability", lambda p: F.log2(p).cast("float"))
+    return probabilities(keys, model).select("key", logs.alias("log"))
+
+
+def _with_frequent(model: Model, read: Callable[[str], DataFrame]) -> Model:
+    """``model`` with the hash array of the sequences that make up the largest shares of any language."""
+    width = len(model.languages)
+    totals = read(f"{model.folder}/contexts-{ORDER}") \
+        .agg(*[F.sum(F.get("total", F.lit(i))) for i in range(width)]).first()
+    share = F.array_max(F.zip_with("count", F.array(*[F.lit(float(n)) for n in totals]), lambda n, all_: n / all_))
+    graded = read(f"{model.folder}/sequences-{ORDER}") \
+        .select("key", F.floor(-8 * F.log2(share)).alias("grade"))
+    # There are a few hundred grades at most, as a share is at least one part in the size of the corpus.
+    sizes = sorted(graded.groupBy("grade").count().collect())
+    fitting = np.cumsum([size for _, size in sizes]) * width <= FREQUENT_VALUES
+    last = sizes[int(fitting.sum()) - 1][0] if fitting.any() else -1
+    table = _log_probabilities(graded.where(F.col("grade") <= last).select("key"), model).toArrow() \
+        .combine_chunks()
+    frequent = HashArray(table.column("key").to_numpy().view(np.uint64))
+    logs = np.concatenate([np.zeros(0, np.float32), *[
+        chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table.column("log").chunks]])
+    return replace(model, frequent=frequent,
+                   log_probability=logs.astype(np.float32).reshape(-1, width)[frequent.order])
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model | None:
-    """Count all rows of ``docs`` that have a text and a language, and fit the models."""
+    """Count all rows of ``docs`` that have a text and a language, fit the models, and take the limits of
+    every language from all its texts."""
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,55 +206,77 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
                     yield pa.RecordBatch.from_arrays(
                         [name, pa.array(found.view(np.int64)), pa.array(times)], ["lang", "key", "n"])
 
-    counts = rows.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key") \
-        .agg(F.sum("n").alias("n")).persist()
-    totals = {r["lang"]: r["total"] for r in
-              counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
-    languages = sorted(totals)
+    folder = fresh_dir(docs.sparkSession, "language-models")
+    counts = store(rows.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key")
+                   .agg(F.sum("n").alias("n")), f"{folder}/counts")
+    languages = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
     if not languages:
         return None
-    least = F.create_map(*[F.lit(x) for lang in languages for x in (lang, totals[lang] / PRUNE)])
-    kept = counts.where(F.col("n") >= F.element_at(least, F.col("lang"))).toPandas()
-    counts.unpersist()
-    kept = kept.sort_values(["lang", "key"])
-    model = build_model(languages, kept["key"].to_numpy(np.int64).view(np.uint64),
-                        np.searchsorted(languages, kept["lang"].to_numpy(str)), kept["n"].to_numpy(float))
-    share = min(1.0, CALIBRATION_ROWS / max(1, rows.count()))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000)
-    costs = identify(rows.where(drawn), model).where(F.col("lang") == F.col("lang_pred")) \
-        .groupBy("lang").agg(F.percentile_approx("bits", 1 - REJECTED, 10_000).alias("limit")).collect()
-    limits = {r["lang"]: r["limit"] for r in costs}
-    model.limits = np.array([limits.get(lang, np.inf) for lang in languages])
-    return model
+    model = _with_frequent(store_counts(counts, languages, folder), docs.sparkSession.read.parquet)
+    limits = dict(identify(rows, model).where(F.col("lang") == F.col("lang_pred")).groupBy("lang")
+                  .agg(F.percentile_approx("bits", 1 - REJECTED, 10_000)).collect())
+    return replace(model, limits=[limits.get(lang, float("inf")) for lang in languages])
 
 
-def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1, the share of the best language), ``bits`` per character and
-    ``accepted`` to every row."""
-    docs = docs.drop("lang_pred", "score", "bits", "accepted")
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+def _read_texts(texts: DataFrame, model: Model) -> DataFrame:
+    """For every row of ``text_id, text``: its number of characters, their log probabilities by language as far
+    as they are among the frequent ones, and how often it has which other sequences."""
+    sent = texts.sparkSession.sparkContext.broadcast((model.frequent, model.log_probability))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+        frequent, logs = sent.value
+        width = logs.shape[1]
+        lists = lambda offsets, values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
         for batch in batches:
-            names = np.full(len(batch), UNKNOWN, object)
-            score, bits, accepted = np.zeros(len(batch)), np.zeros(len(batch)), np.zeros(len(batch), bool)
-            for chunk in text_chunks(batch.column(text_col)) if model else ():
-                cost, size = model.costs(chunk)
-                best = cost.argmin(axis=1)
-                least = cost[np.arange(len(best)), best]
-                rows = chunk.first + np.flatnonzero(size)
-                has = size > 0
-                names[rows] = np.array(model.languages, object)[best[has]]
-                score[rows] = 1 / np.exp2(4 * (least[:, None] - cost)).sum(axis=1)[has]
-                bits[rows] = least[has]
-                if model.limits is not None:
-                    accepted[rows] = (least <= model.limits[best])[has]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(bits),
-                 pa.array(accepted)], [*batch.schema.names, "lang_pred", "score", "bits", "accepted"])
-
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType()), T.StructField("bits", T.DoubleType()),
-                           T.StructField("accepted", T.BooleanType())])
-    return docs.mapInArrow(run, schema)
+            for chunk in text_chunks(batch.column("text")):
+                text, keys = sequences(chunk)
+                row = frequent.find(keys)
+                known, other = row >= 0, np.flatnonzero(row < 0)
+                bits = np.stack([np.bincount(text[known], logs[row[known], i], len(chunk))
+                                 for i in range(width)], axis=1)
+                other = other[np.lexsort((keys[other], text[other]))]
+                owner, key = text[other], keys[other]
+                first = np.flatnonzero(np.concatenate(
+                    ([True], (owner[1:] != owner[:-1]) | (key[1:] != key[:-1])))[:len(other)])
+                ends = np.searchsorted(owner[first], np.arange(len(chunk) + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_id").slice(chunk.first, len(chunk)),
+                     pa.array(np.bincount(text, minlength=len(chunk))),
+                     lists(np.arange(len(chunk) + 1) * width, bits.ravel().astype(float)),
+                     lists(ends, key[first].view(np.int64)),
+                     lists(ends, np.diff(np.append(first, len(other))))],
+                    ["text_id", "size", "logs", "key", "times"])
+
+    return texts.mapInArrow(run, "text_id long, size long, logs array<double>, key array<long>, times array<long>")
+
+
+def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
+    """Add ``lang_pred``, ``score`` (0 to 1, the share of the best language), ``bits`` per character and
+    ``accepted`` to every row.  Equal texts are judged once."""
+    docs = docs.drop("lang_pred", "score", "bits", "accepted")
+    unknown = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits": F.lit(0.0), "accepted": F.lit(False)}
+    if model is None:
+        return docs.withColumns(unknown)
+    folder, width = fresh_dir(docs.sparkSession, "languages"), len(model.languages)
+    text_id = F.xxhash64(text_col)
+    read = _read_texts(docs.select(text_id.alias("text_id"), F.col(text_col).alias("text")).dropna(), model)
+    texts = store(read.where("size > 0").groupBy("text_id")
+                  .agg(F.first(F.struct("size", "logs", "key", "times")).alias("found"))
+                  .select("text_id", "found.*"), f"{folder}/texts")
+    others = texts.select("text_id", F.inline(F.arrays_zip("key", "times")))
+    keys = store(others.select("key").distinct(), f"{folder}/other-sequences")
+    looked_up = others.join(_log_probabilities(keys, model), "key").groupBy("text_id").agg(F.array(*[
+        F.sum(F.col("times") * F.get("log", F.lit(i))) for i in range(width)]).alias("more"))
+    costs = F.zip_with("logs", F.coalesce("more", F.array_repeat(F.lit(0.0), width)),
+                       lambda one, two: -(one + two) / F.col("size"))
+    judged = texts.join(looked_up, "text_id", "left").select("text_id", costs.alias("costs")) \
+        .withColumn("bits", F.array_min("costs")) \
+        .withColumn("place", F.array_position("costs", F.col("bits")).cast("int"))
+    pick = lambda values: F.element_at(F.array(*[F.lit(value) for value in values]), F.col("place"))
+    total = F.aggregate("costs", F.lit(0.0), lambda sum_, cost: sum_ + F.pow(F.lit(2.0), 4 * (F.col("bits") - cost)))
+    results = judged.select(
+        F.col("text_id").alias("_text_id"), pick(model.languages).alias("lang_pred"), (1 / total).alias("score"),
+        "bits", (F.col("bits") <= pick(model.limits) if model.limits else F.lit(False)).alias("accepted"))
+    return docs.withColumn("_text", text_id).join(results, F.col("_text") == F.col("_text_id"), "left") \
+        .drop("_text", "_text_id") \
+        .withColumns({name: F.coalesce(name, value) for name, value in unknown.items()})

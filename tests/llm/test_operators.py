@@ -26,6 +26,7 @@ from deliverlens.llm import (
     warc,
 )
 from deliverlens.llm.words import find_words, text_chunks
+from deliverlens.session import fresh_dir
 
 from corpus import sentence
 
@@ -194,14 +195,65 @@ def test_languages_of_held_out_texts(spark):
         assert row.lang_pred == ("und" if row.doc_id >= 500 else row.lang)
 
 
-def test_language_probabilities_add_up():
-    chunk = next(text_chunks(pa.array(["abab aba b", "abc"])))
-    _, keys = language_id.sequences(chunk)
-    distinct, count = np.unique(keys, return_counts=True)
-    model = language_id.build_model(["x"], distinct, np.zeros(len(distinct), int), count.astype(float))
-    context = distinct[:1] >> np.uint64(16) << np.uint64(16)
-    every_symbol = np.arange(1 << 12, dtype=np.uint64)
-    assert model.probability(context | every_symbol).sum() == pytest.approx(1.0)
+def _language_counts(spark, texts):
+    """``lang, key, n`` of the longest sequences of ``(lang, text)`` pairs."""
+    rows = []
+    for lang, text in texts:
+        _, keys = language_id.sequences(next(text_chunks(pa.array([text]))))
+        found, times = np.unique(keys, return_counts=True)
+        rows += [(lang, int(key), int(n)) for key, n in zip(found.view(np.int64), times, strict=True)]
+    return spark.createDataFrame(rows, "lang string, key long, n long")
+
+
+def test_language_probabilities_add_up(spark):
+    counts = _language_counts(spark, [("x", "abab aba b"), ("x", "abc"), ("y", "bcd")])
+    model = language_id.store_counts(counts, ["x", "y"], fresh_dir(spark, "languages"))
+    context = counts.first()["key"] >> 16 << 16
+    every_symbol = spark.range(context, context + (1 << 12)).toDF("key")
+    sums = language_id.probabilities(every_symbol, model).select(
+        *[F.sum(F.get("probability", F.lit(i))) for i in range(2)]).first()
+    assert list(sums) == pytest.approx([1.0, 1.0])
+
+
+def test_language_probabilities_equal_a_plain_recursion(spark):
+    texts = [("x", "the cat sat on the mat"), ("x", "that hat"), ("y", "le chat est sur la natte"), ("y", "été")]
+    counts = _language_counts(spark, texts)
+    model = language_id.store_counts(counts, ["x", "y"], fresh_dir(spark, "languages"))
+    levels = {4: {(r.lang, r.key): 0 for r in counts.collect()}}
+    for row in counts.collect():
+        levels[4][row.lang, row.key] += row.n
+    for order in (3, 2, 1):
+        levels[order] = {}
+        for lang, key in levels[order + 1]:
+            place = lang, key & ((1 << 16 * order) - 1)
+            levels[order][place] = levels[order].get(place, 0) + 1
+
+    def expected(lang, key, order=4):
+        if order == 0:
+            return 1 / 4096
+        lower = expected(lang, key & ((1 << 16 * (order - 1)) - 1), order - 1)
+        same = [n for (one, other), n in levels[order].items() if one == lang and other >> 16 == key >> 16]
+        if not same:
+            return lower
+        return (max(levels[order].get((lang, key), 0) - 0.75, 0) + 0.75 * len(same) * lower) / sum(same)
+
+    unseen = _language_counts(spark, [("z", "the chat xyz éé")]).select("key")
+    keys = counts.select("key").union(unseen).distinct()
+    for row in language_id.probabilities(keys, model).collect():
+        assert row.probability == pytest.approx([expected("x", row.key), expected("y", row.key)])
+
+
+def test_languages_do_not_depend_on_where_sequences_are_looked_up(spark, odd_docs, monkeypatch):
+    docs = odd_docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "even").otherwise(F.col("lang")))
+
+    def results():
+        found = language_id.identify(docs, language_id.train(docs)).orderBy("doc_id", "text").collect()
+        return [(r.doc_id, r.lang_pred, round(r.score, 6), round(r.bits, 5), r.accepted) for r in found]
+
+    whole = results()
+    for values in (100, 0):
+        monkeypatch.setattr(language_id, "FREQUENT_VALUES", values)
+        assert results() == whole
 
 
 def test_dart_signatures_estimate_weighted_similarity():
