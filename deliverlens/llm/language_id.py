@@ -258,25 +258,32 @@ def identify(docs: DataFrame, model: Model | None, text_col: str = "text") -> Da
     if model is None:
         return docs.withColumns(unknown)
     folder, width = fresh_dir(docs.sparkSession, "languages"), len(model.languages)
-    text_id = F.xxhash64(text_col)
-    read = _read_texts(docs.select(text_id.alias("text_id"), F.col(text_col).alias("text")).dropna(), model)
-    texts = store(read.where("size > 0").groupBy("text_id")
-                  .agg(F.first(F.struct("size", "logs", "key", "times")).alias("found"))
-                  .select("text_id", "found.*"), f"{folder}/texts")
+    text = F.coalesce(text_col, F.lit(""))
+    texts = store(_read_texts(docs.select(F.xxhash64(text).alias("text_id"), text.alias("text")), model)
+                  .groupBy("text_id")
+                  .agg(F.first(F.struct("size", "logs", "key", "times")).alias("found"), F.count("*").alias("copies"))
+                  .select("text_id", "found.*", "copies"), f"{folder}/texts")
     others = texts.select("text_id", F.inline(F.arrays_zip("key", "times")))
     keys = store(others.select("key").distinct(), f"{folder}/other-sequences")
     looked_up = others.join(_log_probabilities(keys, model), "key").groupBy("text_id").agg(F.array(*[
         F.sum(F.col("times") * F.get("log", F.lit(i))) for i in range(width)]).alias("more"))
-    costs = F.zip_with("logs", F.coalesce("more", F.array_repeat(F.lit(0.0), width)),
-                       lambda one, two: -(one + two) / F.col("size"))
-    judged = texts.join(looked_up, "text_id", "left").select("text_id", costs.alias("costs")) \
+    costs = F.when(F.col("size") > 0, F.zip_with(
+        "logs", F.coalesce("more", F.array_repeat(F.lit(0.0), width)), lambda one, two: -(one + two) / F.col("size")))
+    judged = texts.join(looked_up, "text_id", "left").select("text_id", "copies", costs.alias("costs")) \
         .withColumn("bits", F.array_min("costs")) \
         .withColumn("place", F.array_position("costs", F.col("bits")).cast("int"))
-    pick = lambda values: F.element_at(F.array(*[F.lit(value) for value in values]), F.col("place"))
+    pick = lambda values: F.when(F.col("place").isNotNull(), F.element_at(
+        F.array(*[F.lit(value) for value in values]), F.col("place")))
     total = F.aggregate("costs", F.lit(0.0), lambda sum_, cost: sum_ + F.pow(F.lit(2.0), 4 * (F.col("bits") - cost)))
-    results = judged.select(
-        F.col("text_id").alias("_text_id"), pick(model.languages).alias("lang_pred"), (1 / total).alias("score"),
-        "bits", (F.col("bits") <= pick(model.limits) if model.limits else F.lit(False)).alias("accepted"))
-    return docs.withColumn("_text", text_id).join(results, F.col("_text") == F.col("_text_id"), "left") \
-        .drop("_text", "_text_id") \
+    results = store(judged.select(
+        F.col("text_id").alias("_text_id"), "copies", pick(model.languages).alias("lang_pred"),
+        (1 / total).alias("score"), "bits",
+        (F.col("bits") <= pick(model.limits) if model.limits else F.lit(False)).alias("accepted")), f"{folder}/results")
+    # At most a thousand texts make up a thousandth of all rows; their copies are not shuffled.
+    rows = results.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    often = F.broadcast(results.where(F.col("copies") * 1000 >= rows).drop("copies"))
+    docs, same = docs.withColumn("_text", F.xxhash64(text)), F.col("_text") == F.col("_text_id")
+    found = docs.join(often, same).unionByName(
+        docs.join(often, same, "left_anti").join(results.drop("copies"), same, "left"))
+    return found.drop("_text", "_text_id") \
         .withColumns({name: F.coalesce(name, value) for name, value in unknown.items()})
