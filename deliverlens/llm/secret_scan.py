@@ -8,18 +8,20 @@ all other candidates, so it carries what keys and their surroundings look like o
 no rule covers.  Its threshold is the highest one that still recalls ``RECALL`` of the rules'
 findings among candidates it was not trained on.
 
-The rules label the candidates of all documents.  The fit uses at most ``MAX_CANDIDATES`` distinct ones
+The rules label the candidates of all documents and of ``EXAMPLES`` generated lines with keys of every rule's
+form and with ordinary numbers, dates, versions and paths; so there is a network for every corpus, also one
+without secrets.  The fit uses at most ``MAX_CANDIDATES`` distinct ones
 of each label, drawn by hash; all labelled findings left out of the fit set the threshold.
 
 Defined results: a null or empty text has no findings; positions are counted in characters, from 0,
 with the end excluded; findings of different rules may overlap, those of the network overlap no
-other; with fewer than ``LEAST_LABELLED`` labelled findings there is no network and only the rules
-apply.  An input column named ``findings`` is replaced.
+other.  An input column named ``findings`` is replaced.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -51,7 +53,7 @@ BEFORE, AFTER = 24, 40
 STEP = 16
 WINDOWS_AT_ONCE = 4096
 MAX_CANDIDATES = 10_000
-LEAST_LABELLED = 20
+EXAMPLES = 1000
 RECALL = 0.95
 REPLACEMENT = "[secret]"
 
@@ -94,8 +96,6 @@ def fit_network(windows: np.ndarray, labels: np.ndarray, filters: int = 16, widt
                 steps: int = 400, batch: int = 256, seed: int = 7, hold: bool = True) -> Network | None:
     """Fit on ``windows`` of symbols with 0/1 ``labels``.  With ``hold``, a fifth is kept to set the
     threshold."""
-    if hold and labels.sum() < LEAST_LABELLED:
-        return None
     random = np.random.default_rng(seed)
     order = random.permutation(len(labels))
     held, used = np.split(order, [len(order) // 5 if hold else 0])
@@ -257,15 +257,39 @@ def _symbols(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), BEFORE + AFTER)
 
 
+def example_lines(count: int = EXAMPLES, seed: int = 5) -> list[str]:
+    """Generated lines, half of them with a random key of one of the rules' forms."""
+    random = np.random.default_rng(seed)
+
+    def draw(symbols: str, least: int, most: int) -> str:
+        return "".join(random.choice(list(symbols), random.integers(least, most + 1)))
+
+    small, digits = string.ascii_lowercase, string.digits
+    some = lambda *values: str(random.choice(values))
+    words = lambda: " ".join(draw(small, 2, 9) for _ in range(5))
+    forms = (
+        lambda: some("password", "passwd", "secret", "token", "api_key", "API_KEY", "Token")
+        + some("=", ": ", " = ", '": "') + draw(string.ascii_letters + digits + "+/_-", 16, 40),
+        lambda: "AKIA" + draw(string.ascii_uppercase + digits, 16, 16),
+        lambda: draw(digits + "abcdef", 32, 40),
+        lambda: f"{draw(digits, 4, 4)}-{draw(digits, 2, 2)}-{draw(digits, 2, 2)}-{draw(small, 3, 8)}",
+        lambda: f"{draw(small, 4, 9)}-{draw(digits, 1, 2)}.{draw(digits, 1, 2)}.{draw(digits, 1, 3)}",
+        lambda: f"/{draw(small, 3, 8)}/{draw(small, 3, 8)}{draw(digits, 1, 3)}/{draw(small, 3, 8)}.{draw(small, 2, 4)}",
+        lambda: draw(digits, 12, 15),
+    )
+    keys = 3
+    return [f"{words()} {forms[i % keys if i % 2 else keys + i // 2 % (len(forms) - keys)]()} {words()}"
+            for i in range(count)]
+
+
 def train(docs: DataFrame, text_col: str = "text") -> Network | None:
-    """Fit the network on candidates of ``docs``, labelled by the rules."""
-    rows = store(docs.select(F.col(text_col).alias("text"))
+    """Fit the network on candidates of ``docs`` and of the generated lines, labelled by the rules."""
+    examples = docs.sparkSession.createDataFrame([(line,) for line in example_lines()], "text string")
+    rows = store(docs.select(F.col(text_col).alias("text")).union(examples)
                  .mapInArrow(_labelled_batches, "window binary, draw long, label boolean")
                  .groupBy("window", "draw").agg(F.max("label").alias("label")),
                  f"{fresh_dir(docs.sparkSession, 'secrets')}/candidates")
     found = rows.where("label")
-    if found.count() < LEAST_LABELLED:
-        return None
     # A fifth of the findings is never used for the fit.
     kept_out = F.pmod(F.xxhash64("draw"), F.lit(5)) == 0
     draw = lambda table: table.orderBy("draw", "window").limit(MAX_CANDIDATES).toArrow()

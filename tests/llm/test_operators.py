@@ -378,3 +378,14 @@ def test_mix_meets_its_targets(spark):
         assert abs(sum(r.taken for r in own) - target) <= 1
         assert target <= 2 * own[0].source_size and all(r.taken <= 2 * r["size"] for r in own)
     assert sorted(mixed) == sorted(mixing.mix_sources(docs, [5, 2, 1]).collect())
+
+
+def test_there_is_a_network_without_any_secret_in_the_documents(spark):
+    docs = spark.createDataFrame([(i, sentence(i) + f" page-{i}-of-2000 ") for i in range(200)],
+                                 "doc_id long, text string")
+    network = secret_scan.train(docs)
+    # The lines and their keys are made up for the test.
+    lines = secret_scan.example_lines(600, seed=77)
+    found = [bool(secret_scan.scan_texts(pa.array([line.replace("AKIA", "ZKIA")]), network)) for line in lines]
+    assert np.mean(found[1::2]) > 0.9 and np.mean(found[::2]) < 0.05
+    assert secret_scan.scan(docs, network).where(F.size("findings") > 0).count() <= 2
