@@ -50,15 +50,16 @@ def _child_hash(df: DataFrame, name: str) -> DataFrame:
         F.sum(_row_hash(df, ("order_id",))).alias(f"_{name}_hash"))
 
 
-def fingerprints(tables: SourceTables) -> DataFrame:
-    """``order_id, _fingerprint`` for every order, over everything its mart row depends on."""
+def fingerprints(tables: SourceTables, enriched: DataFrame | None = None) -> DataFrame:
+    """``order_id, _fingerprint`` for every order, over everything its mart row depends on.  ``enriched`` are the item
+    lines of ``items_enriched``, if they are already stored."""
     orders = tables.market_orders
     customers = tables.customers
     base = orders.select("order_id", "customer_id", _row_hash(orders).alias("_order_hash")).join(
         customers.select("customer_id", _row_hash(customers).alias("_customer_hash")),
         "customer_id", "left")
     parts = [
-        _child_hash(items_enriched(tables), "items"),
+        _child_hash(items_enriched(tables) if enriched is None else enriched, "items"),
         _child_hash(tables.order_payments, "payments"),
         _child_hash(tables.order_reviews, "reviews"),
     ]
@@ -103,7 +104,9 @@ def read_stored_mart(spark: SparkSession, path: str) -> DataFrame:
 
 def build_stored_mart(spark: SparkSession, tables: SourceTables, path: str, buckets: int = BUCKETS) -> DataFrame:
     """Write the full mart with fingerprints to ``path`` in ``buckets`` and return the stored table."""
-    mart = order_mart(tables).join(fingerprints(tables), "order_id")
+    # Looking up products and sellers shuffles all item lines, so it is done once for the rows and the fingerprints.
+    enriched = store(items_enriched(tables), f"{fresh_dir(spark, 'build')}/enriched_items")
+    mart = order_mart(tables, enriched).join(fingerprints(tables, enriched), "order_id")
     # Gives the columns of a mart without orders.
     mart.limit(0).write.mode("errorifexists").parquet(f"{path}/empty")
     _write_buckets(mart, path, 0, dict.fromkeys(range(buckets), ""), list(range(buckets)))
@@ -119,21 +122,21 @@ def merge_into(spark: SparkSession, path: str, tables: SourceTables) -> DataFram
     # Both are used several times below, so they are computed once and stored.
     work = fresh_dir(spark, "merge")
     number, writes = _snapshot(spark, path)
-    current = store(fingerprints(tables), f"{work}/fingerprints")
-    changed = store(current.join(read_stored_mart(spark, path).select("order_id", FINGERPRINT),
-                                 ["order_id", FINGERPRINT], "left_anti").select("order_id"),
-                    f"{work}/changed")
+    enriched = store(items_enriched(tables), f"{work}/enriched_items")
+    current = store(fingerprints(tables, enriched).join(
+        read_stored_mart(spark, path).select("order_id", FINGERPRINT), ["order_id", FINGERPRINT], "left_anti"),
+        f"{work}/changed")
+    changed = current.select("order_id")
     touched = [row[0] for row in changed.select(
         F.pmod(F.xxhash64("order_id"), F.lit(len(writes))).cast("int")).distinct().collect()]
     if not touched:
         return read_stored_mart(spark, path)
     affected = tables.with_tables(
         market_orders=tables.market_orders.join(changed, "order_id", "left_semi"),
-        order_items=tables.order_items.join(changed, "order_id", "left_semi"),
         order_payments=tables.order_payments.join(changed, "order_id", "left_semi"),
         order_reviews=tables.order_reviews.join(changed, "order_id", "left_semi"),
     )
-    merged = order_mart(affected).join(current, "order_id")
+    merged = order_mart(affected, enriched.join(changed, "order_id", "left_semi")).join(current, "order_id")
     stored = _read_buckets(spark, path, writes, touched)
     if stored is not None:
         merged = stored.join(changed, "order_id", "left_anti").unionByName(merged)
