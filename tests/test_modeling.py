@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from deliverlens import entrypoints
-from deliverlens.modeling import evaluation, features, models, split
+from deliverlens.modeling import evaluation, features, models, newton, split
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,22 @@ def test_logistic_matches_a_direct_newton_solution(frame):
     assert np.all((err <= 1e-3 * np.abs(beta)) | (err <= 1e-4))
 
 
+def test_each_newton_step_takes_one_pass_unless_there_are_many_levels(frame, monkeypatch):
+    passes, fit = [], models.fit_newton_logistic
+
+    def counted(*args, **kwargs):
+        found = fit(*args, **kwargs)
+        passes.append(found[2])
+        return found
+
+    monkeypatch.setattr(models, "fit_newton_logistic", counted)
+    few = models.fit_logistic(frame)
+    monkeypatch.setattr(newton, "MATRIX_WIDTH", 0)
+    many = models.fit_logistic(frame, few.preprocessor)
+    assert passes[0] <= 10 < passes[1]
+    assert np.abs(few.coefficients - many.coefficients).max() < 1e-5
+
+
 def test_forest_beats_chance_on_the_holdout(frame):
     holdout = models.score_holdout(frame)
     n_test = holdout.test.count()
