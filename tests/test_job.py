@@ -1,4 +1,4 @@
-"""The batch job writes its reports beside the training."""
+"""Steps of the batch job that do not need each other run at the same time."""
 
 from __future__ import annotations
 
@@ -7,8 +7,24 @@ import threading
 
 import pytest
 
-from deliverlens import job
+from deliverlens import entrypoints, job
+from deliverlens.modeling import models
 from deliverlens.modeling.models import ForestSettings
+from deliverlens.session import side_by_side
+
+
+def meeting(monkeypatch, module, names, parties):
+    """Let the calls of the named functions go on only when ``parties`` of them have begun."""
+    all_begun = threading.Barrier(parties, timeout=120)
+
+    def wait_before(function):
+        def call(*args, **kwargs):
+            all_begun.wait()
+            return function(*args, **kwargs)
+        return call
+
+    for name in names:
+        monkeypatch.setattr(module, name, wait_before(getattr(module, name)))
 
 
 def test_models_train_while_reports_are_written(spark, data_dir, scratch, monkeypatch):
@@ -40,3 +56,16 @@ def test_a_report_that_cannot_be_written_fails_the_run(spark, data_dir, scratch,
     with pytest.raises(OSError, match="no space"):
         job.run_job(spark, f"{data_dir}/sf0.001", f"{scratch}/out", forest=ForestSettings(trees=5))
     assert not os.path.exists(f"{scratch}/out/{job.MANIFEST}")
+
+
+def test_both_models_train_at_the_same_time(spark, data_dir, monkeypatch):
+    meeting(monkeypatch, models, ["fit_logistic", "fit_forest"], 2)
+    frame = entrypoints.model_frame(spark, f"{data_dir}/sf0.001")
+    holdout = models.score_holdout(frame, ForestSettings(trees=5))
+    assert list(holdout.models) == models.MODEL_NAMES
+
+
+def test_a_step_that_fails_beside_others_raises_its_error(spark):
+    assert side_by_side(spark, [lambda: spark.range(3).count(), lambda: "done"]) == [3, "done"]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, [lambda: spark.range(3).count(), lambda: 1 / 0])
