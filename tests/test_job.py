@@ -10,7 +10,9 @@ import pytest
 from deliverlens import entrypoints, job
 from deliverlens.modeling import models
 from deliverlens.modeling.models import ForestSettings
+from deliverlens.operators import sampling
 from deliverlens.session import side_by_side
+from deliverlens.sources.tables import TABLE_NAMES, read_tables
 
 
 def meeting(monkeypatch, module, names, parties):
@@ -58,6 +60,14 @@ def test_a_report_that_cannot_be_written_fails_the_run(spark, data_dir, scratch,
     assert not os.path.exists(f"{scratch}/out/{job.MANIFEST}")
 
 
+def test_all_tables_are_stored_at_the_same_time(spark, data_dir, scratch, monkeypatch):
+    tables = read_tables(spark, f"{data_dir}/sf0.001")
+    meeting(monkeypatch, sampling, ["store"], len(TABLE_NAMES))
+    stored = sampling.write_tables(spark, tables, f"{scratch}/typed")
+    for (name, given), (_, copy) in zip(tables.items(), stored.items(), strict=True):
+        assert copy.schema.names == given.schema.names and copy.count() == given.count(), name
+
+
 def test_both_models_train_at_the_same_time(spark, data_dir, monkeypatch):
     meeting(monkeypatch, models, ["fit_logistic", "fit_forest"], 2)
     frame = entrypoints.model_frame(spark, f"{data_dir}/sf0.001")
