@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deliverlens import entrypoints
 from deliverlens.modeling import evaluation, features, models, newton, split
+from deliverlens.session import fresh_dir
 
 
 @pytest.fixture(scope="module")
@@ -232,3 +233,19 @@ def test_later_queries_use_the_models_trained_on_the_same_files(spark, data_dir,
     assert ranked.join(forest, ["order_id", "probability"]).count() == forest.count() > 0
     with pytest.raises(AssertionError, match="trained again"):
         entrypoints.permutation_importance(spark, f"{data_dir}/odd")
+
+
+def test_risk_scoring_builds_the_model_frame_once(spark, data_dir, monkeypatch):
+    source, built = f"{data_dir}/sf0.001", []
+    build = entrypoints._frame
+
+    def count(*args):
+        built.append(args)
+        return build(*args)
+
+    monkeypatch.setattr(entrypoints, "_frame", count)
+    monkeypatch.setattr(entrypoints, "_holdouts", lambda spark, source_dir: fresh_dir(spark, "holdouts"))
+    ranked = entrypoints.low_review_risk_scoring(spark, source)
+    assert len(built) == 1
+    wanted = {row["order_id"] for row in build(spark, source).select("order_id").collect()}
+    assert {row["order_id"] for row in ranked.collect()} == wanted and ranked.count() == len(wanted)
